@@ -111,19 +111,29 @@ def running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    value: str,
-    out: str,
+    sums: dict[str, Column | str],
 ) -> DataFrame:
-    """Per-key running sum of ``value`` in ``order``, inclusive of the current row.
+    """Per-key running sums in ``order``, inclusive of the current row.
 
-    Skew-safe: the global sort on (keys, order) splits a hot key over many
-    partitions; each partition sums its share of a key locally and adds the
-    total of the same key in the partitions before it.
+    ``sums`` maps each output column to the value it accumulates. Skew-safe:
+    the global sort on (keys, order) splits a hot key over many partitions;
+    each partition sums its share of a key locally and adds the totals of the
+    same key in the partitions before it. Rows with a NULL key are dropped.
     """
-    frozen = sorted_frozen(df, [*keys, *order])
-    partial = frozen.groupBy("_part", *keys).agg(F.sum(value).alias("_psum"))
+    keep = F.lit(True)
+    for k in keys:
+        keep = keep & F.col(k).isNotNull()
+    staged = df.where(keep)
+    vals = {f"_v{i}": (F.col(v) if isinstance(v, str) else v) for i, v in enumerate(sums.values())}
+    staged = staged.select("*", *[c.alias(n) for n, c in vals.items()])
+    frozen = sorted_frozen(staged, [*keys, *order])
+    partial = frozen.groupBy("_part", *keys).agg(*[F.sum(n).alias(f"_p{n}") for n in vals])
     wk = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = partial.withColumn("_carry", F.coalesce(F.sum("_psum").over(wk), F.lit(0))).drop("_psum")
+    carry = partial.select(
+        "_part", *keys, *[F.coalesce(F.sum(f"_p{n}").over(wk), F.lit(0)).alias(f"_c{n}") for n in vals]
+    )
     joined = frozen.join(carry, ["_part", *keys])
     wl = Window.partitionBy("_part", *keys).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn(out, F.col("_carry") + F.sum(value).over(wl)).drop("_carry")
+    for out, n in zip(sums, vals):
+        joined = joined.withColumn(out, F.col(f"_c{n}") + F.sum(n).over(wl))
+    return joined.drop(*vals, *[f"_c{n}" for n in vals])

@@ -101,7 +101,7 @@ def round_half_up(c: Column | str, scale: int, precision: int) -> Column:
 def slip_date(out_no: Column | str) -> Column:
     """The first eight characters of a slip number as a date, NULL if not a valid yyyyMMdd."""
     head = F.substring(_c(out_no), 1, 8)
-    return F.when(F.regexp_like(head, F.lit("^[0-9]{8}$")), F.try_to_date(head, F.lit("yyyyMMdd")))
+    return F.when(F.regexp_like(head, F.lit("^[0-9]{8}$")), F.try_to_date(head, "yyyyMMdd"))
 
 
 def day_prefix(day: str) -> str:
