@@ -143,3 +143,63 @@ def parse_upload(body: str):
     if any(t is None for t in totals):
         return {"ok": False, "reason": "bad_total", "headers": h, "rows": r}
     return {"ok": True, "reason": None, "headers": h, "rows": r, "qty": totals[0], "wt": totals[1]}
+
+
+def cell_text(v) -> str:
+    if v is None:
+        return ""
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+ALIASES = {
+    "lot_no": ["LOTNO", "LOT"], "vessel_name": ["선명"], "owner_name": ["원화주", "화주"],
+    "bundle_qty": ["재고수량", "수량"], "mt_weight": ["재고중량", "중량"], "size": ["규격"], "bl_no": ["CN"],
+    "maker": ["원산지"], "cargo_no": ["통관"], "cargo_type": ["수탁품"], "steel_type": ["강종", "재질", "STEEL"],
+    "unit_wt": ["단위중량"],
+}
+RECEIPT_REQUIRED = ["lot_no", "vessel_name", "owner_name", "bundle_qty", "mt_weight"]
+
+
+def receipt_columns(headers):
+    norm = [re.sub(r"\s|/", "", cell_text(h)).upper() for h in headers]
+    out = {}
+    for f, aliases in ALIASES.items():
+        out[f] = None
+        for a in aliases:
+            if a in norm:
+                out[f] = norm.index(a)
+                break
+    return out
+
+
+def strict0(v) -> Decimal:
+    d = strict(cell_text(v)) if v is not None else None
+    return d if d is not None else Decimal(0)
+
+
+def receipt_rows(parsed, cols):
+    out = []
+    for seq, row in enumerate(parsed["rows"], start=1):
+        row = row or []
+
+        def cell(f):
+            i = cols[f]
+            return trim(cell_text(row[i])) if i is not None and i < len(row) else ""
+
+        lot = cell("lot_no")
+        if lot == "" or lot.lower() == "nan":
+            continue
+
+        def num(f, places):
+            i = cols[f]
+            v = row[i] if i is not None and i < len(row) else None
+            return strict0(v).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+        out.append({
+            "seq": seq, "lot_no": lot, "vessel_name": cell("vessel_name"), "owner_name": cell("owner_name"),
+            "cargo_no": cell("cargo_no"), "bl_no": cell("bl_no") or "미상", "maker": cell("maker") or "미상",
+            "cargo_type": cell("cargo_type"), "steel_type": cell("steel_type"), "size": cell("size"),
+            "bundle_qty": num("bundle_qty", 1), "mt_weight": num("mt_weight", 3),
+            "unit_wt": num("unit_wt", 6) if cols["unit_wt"] is not None else None,
+        })
+    return out
