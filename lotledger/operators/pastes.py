@@ -44,10 +44,18 @@ def _leftmost(h1: F.Column, h2: F.Column, patterns: list[str]) -> F.Column:
     return F.nullif(F.array_position(hits, True), F.lit(0)).cast("int") - F.lit(1)
 
 
-def resolve_columns(headers: F.Column) -> F.Column:
+def compact_header(h: F.Column) -> F.Column:
+    """A header without white space."""
+    return F.regexp_replace(h, f"{WS_CLASS}+", "")
+
+
+def bare_header(compact: F.Column) -> F.Column:
+    """A compact header without ( ) _ - / and upper-cased."""
+    return F.upper(F.regexp_replace(compact, r"[()_\-/]", ""))
+
+
+def resolve_columns(h1: F.Column, h2: F.Column) -> F.Column:
     """A struct of 0-based column indexes, one field per dispatch field (NULL when unresolved)."""
-    h1 = F.transform(headers, lambda h: F.regexp_replace(h, f"{WS_CLASS}+", ""))
-    h2 = F.transform(h1, lambda h: F.upper(F.regexp_replace(h, r"[()_\-/]", "")))
     idx = {f: _leftmost(h1, h2, p) for f, p in DISPATCH_PATTERNS.items()}
     idx["out_qty"] = F.coalesce(*[_leftmost(h1, h2, tier) for tier in OUT_QTY_TIERS])
     return F.struct(*[idx[f].alias(f) for f in DISPATCH_FIELDS])
@@ -63,7 +71,13 @@ def paste_sheets(pastes: DataFrame) -> DataFrame:
     empty = pastes.select("paste_id", "pasted_at").join(sheets.select("paste_id"), "paste_id", "left_anti")
     empty = empty.select("paste_id", "pasted_at", F.lit(None).cast("array<string>").alias("headers"),
                          F.array().cast("array<string>").alias("lines"))
-    allp = sheets.unionByName(empty).withColumn("cols", resolve_columns(F.col("headers")))
+    allp = (
+        sheets.unionByName(empty)
+        .withColumn("_h1", F.transform("headers", compact_header))
+        .withColumn("_h2", F.transform("_h1", bare_header))
+        .withColumn("cols", resolve_columns(F.col("_h1"), F.col("_h2")))
+        .drop("_h1", "_h2")
+    )
     missing = F.filter(
         F.array(*[F.when(F.col("headers").isNull() | F.col(f"cols.{f}").isNull(), F.lit(f))
                   for f in REQUIRED_DISPATCH_FIELDS]),

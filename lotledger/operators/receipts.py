@@ -52,9 +52,13 @@ def _idx(pos: F.Column) -> F.Column:
     return F.nullif(pos, F.lit(0)).cast("int") - F.lit(1)
 
 
-def receipt_columns(headers: F.Column) -> F.Column:
-    """A struct of 0-based column indexes per lot field, by the earliest alias any header equals."""
-    norm = F.transform(headers, lambda h: F.upper(F.regexp_replace(h, f"{WS_CLASS}|/", "")))
+def normalized_headers(headers: F.Column) -> F.Column:
+    """Headers without any white space or '/', upper-cased."""
+    return F.transform(headers, lambda h: F.upper(F.regexp_replace(h, f"{WS_CLASS}|/", "")))
+
+
+def receipt_columns(norm: F.Column) -> F.Column:
+    """A struct of 0-based column indexes per lot field, by the earliest alias any normalised header equals."""
     return F.struct(*[
         F.coalesce(*[_idx(F.array_position(norm, a)) for a in aliases]).alias(f)
         for f, aliases in RECEIPT_ALIASES.items()
@@ -63,7 +67,8 @@ def receipt_columns(headers: F.Column) -> F.Column:
 
 def with_receipt_columns(parsed: DataFrame) -> DataFrame:
     """Accepted uploads with ``cols`` (field indexes) and ``missing`` (unresolved required fields)."""
-    ok = parsed.where(F.col("ok")).withColumn("cols", receipt_columns(F.col("headers")))
+    ok = (parsed.where(F.col("ok")).withColumn("_norm", normalized_headers(F.col("headers")))
+          .withColumn("cols", receipt_columns(F.col("_norm"))).drop("_norm"))
     missing = F.filter(F.array(*[F.when(F.col(f"cols.{f}").isNull(), F.lit(f)) for f in REQUIRED_RECEIPT_FIELDS]),
                        lambda x: x.isNotNull())
     return ok.withColumn("missing", missing)
@@ -81,27 +86,30 @@ def missing_receipt_columns(resolved: DataFrame) -> DataFrame:
     return resolved.select("upload_id", F.explode("missing").alias("field"))
 
 
-def _row_sum(idx: F.Column) -> F.Column:
-    zero = F.lit(0).cast(NUM)
-    return F.aggregate(
-        F.col("rows"), zero,
-        lambda acc, r: (acc + parse_strict_or_zero(F.get(r, idx))).cast(NUM),
-    )
-
-
 def reconcile_control_totals(resolved: DataFrame, tol: float = 0.0001) -> DataFrame:
-    """Re-add quantity and weight over every raw row and compare with the declared totals."""
+    """Re-add quantity and weight over every raw row and compare with the declared totals.
+
+    Rows are exploded and summed per upload; the partial aggregation adds up
+    each task's share of a large upload before the shuffle.
+    """
     complete = resolved.where(F.size("missing") == F.lit(0))
-    sums = complete.select(
+    rows = complete.select("upload_id", F.col("cols.bundle_qty").alias("_qi"), F.col("cols.mt_weight").alias("_wi"),
+                           F.explode("rows").alias("_row"))
+    sums = rows.groupBy("upload_id").agg(
+        F.sum(parse_strict_or_zero(F.get(F.col("_row"), F.col("_qi")))).cast(NUM).alias("server_qty"),
+        F.sum(parse_strict_or_zero(F.get(F.col("_row"), F.col("_wi")))).cast(NUM).alias("server_wt"),
+    )
+    declared = complete.select("upload_id", "declared_qty", "declared_wt")
+    j = declared.join(sums, "upload_id", "left").select(
         "upload_id",
-        _row_sum(F.col("cols.bundle_qty")).alias("server_qty"),
-        _row_sum(F.col("cols.mt_weight")).alias("server_wt"),
+        F.coalesce("server_qty", F.lit(0).cast(NUM)).alias("server_qty"),
+        F.coalesce("server_wt", F.lit(0).cast(NUM)).alias("server_wt"),
         "declared_qty", "declared_wt",
     )
     ok = (F.abs(F.col("server_qty") - F.col("declared_qty")) <= F.lit(tol)) & (
         F.abs(F.col("server_wt") - F.col("declared_wt")) <= F.lit(tol)
     )
-    return sums.withColumn("ok", ok)
+    return j.withColumn("ok", ok)
 
 
 def _cell(idx: F.Column) -> F.Column:

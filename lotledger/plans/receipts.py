@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import receipts as ops
 from ..sources.tables import read_lots, read_table
-from ..sources.uploads import parse_uploads, upload_grid
+from ..sources.uploads import parse_uploads, upload_grid, upload_verdicts
 
 UPSERT_NOW = "2026-01-01 00:00:00"
 
@@ -21,8 +21,7 @@ def _resolved(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_receipt_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Per upload: verdict, array sizes and declared totals."""
-    return _parsed(spark, base).select("upload_id", "ok", "reason", "header_count", "row_count",
-                                       "declared_qty", "declared_wt")
+    return upload_verdicts(_parsed(spark, base))
 
 
 def receipt_upload_grid(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,9 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, checkp
 
     Times are wall-clock values without zone, so the session zone is pinned to
     UTC. AQE re-plans joins at run time and splits skewed join partitions.
+    Constraint propagation is off: the parsing jobs build wide expressions
+    (header resolution, Unicode trimming) on which it spends seconds of
+    planning time and infers nothing useful.
     ``checkpoint_dir`` is only applied when the cluster does not already name
     one in ``spark.checkpoint.dir``.
     """
@@ -25,6 +28,7 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, checkp
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.constraintPropagation.enabled", "false")
     )
     spark = b.getOrCreate()
     ensure_checkpoint_dir(spark, checkpoint_dir)

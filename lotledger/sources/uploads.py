@@ -28,7 +28,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     Columns: ``upload_id, uploaded_at, ok, reason, headers, rows, header_count,
     row_count, declared_qty, declared_wt``. ``reason`` is ``not_object`` (not
     JSON or not an object), ``empty`` (headers or rows missing, not arrays or
-    empty) or ``bad_total``; it is NULL when ``ok``.
+    empty) or ``bad_total``; it is NULL when ``ok``. The other columns are
+    only meaningful where ``ok``; jobs filter on it.
     """
     env = F.from_json(F.col("body"), _ENVELOPE)
     staged = uploads.select(
@@ -45,22 +46,24 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .when(empty, F.lit("empty"))
         .when(F.col("_q").isNull() | F.col("_w").isNull(), F.lit("bad_total"))
     )
-    out = staged.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
-
-    def if_ok(c: F.Column) -> F.Column:
-        return F.when(F.col("ok"), c)
-
+    out = staged.withColumn("reason", reason)
     return out.select(
-        "upload_id", "uploaded_at", "ok", "reason",
-        if_ok(F.col("_h")).alias("headers"),
-        if_ok(F.col("_r")).alias("rows"),
-        if_ok(F.size("_h")).cast("int").alias("header_count"),
-        if_ok(F.size("_r")).cast("int").alias("row_count"),
-        if_ok(F.col("_q")).alias("declared_qty"),
-        if_ok(F.col("_w")).alias("declared_wt"),
+        "upload_id", "uploaded_at", F.col("reason").isNull().alias("ok"), "reason",
+        F.col("_h").alias("headers"), F.col("_r").alias("rows"),
+        F.size("_h").cast("int").alias("header_count"), F.size("_r").cast("int").alias("row_count"),
+        F.col("_q").alias("declared_qty"), F.col("_w").alias("declared_wt"),
     )
 
 
+def upload_verdicts(parsed: DataFrame) -> DataFrame:
+    """Per upload: the verdict, with sizes and declared totals only where the body is accepted."""
+    def if_ok(c: str) -> F.Column:
+        return F.when(F.col("ok"), F.col(c)).alias(c)
+
+    return parsed.select("upload_id", "ok", "reason", if_ok("header_count"), if_ok("row_count"),
+                         if_ok("declared_qty"), if_ok("declared_wt"))
+
+
 def upload_grid(parsed: DataFrame) -> DataFrame:
     """Accepted uploads as positional rows: ``upload_id, seq, headers, cells``.
 
