@@ -5,6 +5,8 @@ joins and partial aggregates. Replaying the log in order is sequential only
 among keys that renames tie together, so keys are grouped into connected
 components of the rename graph (label propagation) and each component is
 replayed in order by a grouped pandas function; unrelated keys run in parallel.
+Components are hashed into as many buckets as there are shuffle partitions, so
+one pandas call replays many small components in turn.
 """
 
 from __future__ import annotations
@@ -184,6 +186,22 @@ STATE_SCHEMA = ", ".join(f"{c} {'string' if c in _TEXT_OUT else t}" for c, t in
 REPLAY_SCHEMA = "kind string, change_id long, outcome string, new_lot_no string, " + STATE_SCHEMA
 
 
+def _replay_bucket(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    """Replay every component that hashed into one bucket, each on its own."""
+    parts = []
+    state_by = dict(tuple(state.groupby("label", sort=False))) if len(state) else {}
+    done = set()
+    for label, ch in changes.groupby("label", sort=False):
+        parts.append(_replay_component(ch, state_by.get(label, state.iloc[0:0])))
+        done.add(label)
+    for label, st in state_by.items():
+        if label not in done:
+            parts.append(_replay_component(changes.iloc[0:0], st))
+    if not parts:
+        return _replay_component(changes.iloc[0:0], state.iloc[0:0])
+    return pd.concat(parts, ignore_index=True)
+
+
 def _replay_component(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
     """Apply one component's changes in order to its lots and shipment key counts."""
     lots = {}
@@ -284,7 +302,13 @@ def replay_lot_change_log(
         F.lit(False).alias("_is_lot"), "_lines",
     )
     state = touched_lots.unionByName(line_state)
-    replayed = ch.groupBy("label").cogroup(state.groupBy("label")).applyInPandas(_replay_component, REPLAY_SCHEMA)
+    buckets = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    bucket = F.pmod(F.xxhash64("label"), F.lit(buckets))
+    replayed = (
+        ch.withColumn("_bucket", bucket).groupBy("_bucket")
+        .cogroup(state.withColumn("_bucket", bucket).groupBy("_bucket"))
+        .applyInPandas(_replay_bucket, REPLAY_SCHEMA)
+    )
     replayed = freeze(replayed.select(
         *[F.col(c).cast(_TEXT_OUT[c]).alias(c) if c in _TEXT_OUT else F.col(c) for c in replayed.columns]))
     untouched = lots.join(named, "lot_no", "left_anti")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ordering import running_sum, with_position
+from ..functions.ordering import freeze, running_sum, with_position
+from ..functions.partitioning import keep_rows, spread
 from ..functions.text import WS_CLASS, parse_leading, round_half_up, utrim_bom
 from ..sources.sheets import explode_lines, split_sheet
 
@@ -67,13 +68,9 @@ def paste_sheets(pastes: DataFrame) -> DataFrame:
     Pastes without any non-blank line keep a row with NULL headers so that
     they can be reported as missing every required column.
     """
-    sheets = split_sheet(pastes.select("paste_id", "pasted_at", "body"), "paste_id").drop("body")
-    empty = pastes.select("paste_id", "pasted_at").join(sheets.select("paste_id"), "paste_id", "left_anti")
-    empty = empty.select("paste_id", "pasted_at", F.lit(None).cast("array<string>").alias("headers"),
-                         F.array().cast("array<string>").alias("lines"))
+    sheets = split_sheet(spread(pastes.select("paste_id", "pasted_at", "body"), "paste_id"), "paste_id").drop("body")
     allp = (
-        sheets.unionByName(empty)
-        .withColumn("_h1", F.transform("headers", compact_header))
+        sheets.withColumn("_h1", F.transform("headers", compact_header))
         .withColumn("_h2", F.transform("_h1", bare_header))
         .withColumn("cols", resolve_columns(F.col("_h1"), F.col("_h2")))
         .drop("_h1", "_h2")
@@ -90,14 +87,14 @@ def resolve_dispatch_columns(sheets: DataFrame) -> DataFrame:
     """One row per paste with a header line and dispatch field: the supplying column or NULL."""
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"cols.{f}").alias("col_idx"))
                       for f in DISPATCH_FIELDS])
-    return sheets.where(F.col("headers").isNotNull()).select("paste_id", F.explode(pairs).alias("p")).select(
-        "paste_id", "p.field", "p.col_idx"
-    )
+    gated = F.when(F.col("headers").isNotNull(), pairs)
+    return sheets.select("paste_id", F.explode_outer(gated).alias("p")).where(F.col("p").isNotNull()).select(
+        "paste_id", "p.field", "p.col_idx")
 
 
 def missing_dispatch_columns(sheets: DataFrame) -> DataFrame:
     """Required dispatch fields each paste does not supply."""
-    return sheets.select("paste_id", F.explode("missing").alias("field"))
+    return sheets.select("paste_id", F.explode_outer("missing").alias("field")).where(F.col("field").isNotNull())
 
 
 def _cell(idx: F.Column) -> F.Column:
@@ -118,19 +115,17 @@ def normalize_dispatch_rows(sheets: DataFrame) -> DataFrame:
 
     Rows whose slip number or lot is empty are dropped; ``seq`` keeps its value.
     """
-    ok = sheets.where(F.size("missing") == F.lit(0))
+    ok = sheets.withColumn("lines", F.when(F.size("missing") == F.lit(0), F.col("lines")))
     rows = explode_lines(ok, ["paste_id", "cols"])
     date_part = F.translate(utrim_bom(_cell(F.col("cols.date"))), "-/", "")
     out_no = F.concat(date_part, _number_part(_cell(F.col("cols.number"))))
     text = [utrim_bom(_cell(F.col(f"cols.{f}"))).alias(f) for f in TEXT_FIELDS]
-    return (
-        rows.select(
-            "paste_id", "seq", out_no.alias("out_no"), *text,
-            _leading(_cell(F.col("cols.out_qty"))).alias("out_qty"),
-            _leading(_cell(F.col("cols.inout_wt"))).alias("inout_wt"),
-        )
-        .where((F.col("out_no") != F.lit("")) & (F.col("lot_no") != F.lit("")))
+    parsed = rows.select(
+        "paste_id", "seq", out_no.alias("out_no"), *text,
+        _leading(_cell(F.col("cols.out_qty"))).alias("out_qty"),
+        _leading(_cell(F.col("cols.inout_wt"))).alias("inout_wt"),
     )
+    return keep_rows(parsed, (F.col("out_no") != F.lit("")) & (F.col("lot_no") != F.lit("")))
 
 
 def slip_groups(lines: DataFrame) -> DataFrame:
@@ -249,12 +244,14 @@ def import_dispatch_pastes(
 ) -> tuple[DataFrame, DataFrame]:
     """Append every line of every acceptable paste, with no stock check; each paste all or nothing.
 
-    Returns ``(appended, rejects)``. Appended lines get ``out_date = now`` and
+    The normalised lines are checkpointed once, since the verdicts and the
+    appended lines both read them. Returns ``(appended, rejects)``. Appended
+    lines get ``out_date = now`` and
     ids ``last_id + 1, 2, ...`` in (paste_id, seq) order. ``rejects`` has the
     first reason per refused paste and up to ``sample_size`` unknown lots
     with their full count.
     """
-    lines = normalize_dispatch_rows(sheets)
+    lines = freeze(normalize_dispatch_rows(sheets))
     verdicts = judge_pastes(sheets, lines, lots, sample_size)
     rejects = verdicts.where(F.col("reason").isNotNull()).select(
         "paste_id", "reason", "unknown_count", F.col("sample").alias("unknown_sample")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.partitioning import keep_rows, spread
 from ..functions.text import WS_CLASS, parse_strict_or_zero, utrim
 from ..sources.tables import LOT_NAMES
 
@@ -66,24 +67,33 @@ def receipt_columns(norm: F.Column) -> F.Column:
 
 
 def with_receipt_columns(parsed: DataFrame) -> DataFrame:
-    """Accepted uploads with ``cols`` (field indexes) and ``missing`` (unresolved required fields)."""
-    ok = (parsed.where(F.col("ok")).withColumn("_norm", normalized_headers(F.col("headers")))
-          .withColumn("cols", receipt_columns(F.col("_norm"))).drop("_norm"))
+    """Uploads with ``cols`` (field indexes), ``missing`` (unresolved required fields) and ``complete``.
+
+    Every upload keeps its row; ``cols`` and ``missing`` only mean something
+    where ``ok``, and ``complete`` marks accepted uploads with every required
+    column. Jobs select rows through these flags inside explodes rather than
+    with filters (see :func:`keep_rows`).
+    """
+    staged = (parsed.withColumn("_norm", normalized_headers(F.col("headers")))
+              .withColumn("cols", receipt_columns(F.col("_norm"))).drop("_norm"))
     missing = F.filter(F.array(*[F.when(F.col(f"cols.{f}").isNull(), F.lit(f)) for f in REQUIRED_RECEIPT_FIELDS]),
                        lambda x: x.isNotNull())
-    return ok.withColumn("missing", missing)
+    staged = staged.withColumn("missing", missing)
+    return staged.withColumn("complete", F.col("ok") & (F.size("missing") == F.lit(0)))
 
 
 def resolve_receipt_columns(resolved: DataFrame) -> DataFrame:
     """One row per accepted upload and lot field: the supplying column or NULL."""
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"cols.{f}").alias("col_idx"))
                       for f in RECEIPT_ALIASES])
-    return resolved.select("upload_id", F.explode(pairs).alias("p")).select("upload_id", "p.field", "p.col_idx")
+    return resolved.select("upload_id", F.explode_outer(F.when(F.col("ok"), pairs)).alias("p")).where(
+        F.col("p").isNotNull()).select("upload_id", "p.field", "p.col_idx")
 
 
 def missing_receipt_columns(resolved: DataFrame) -> DataFrame:
     """Required lot fields each accepted upload does not supply."""
-    return resolved.select("upload_id", F.explode("missing").alias("field"))
+    return resolved.select("upload_id", F.explode_outer(F.when(F.col("ok"), F.col("missing"))).alias("field")).where(
+        F.col("field").isNotNull())
 
 
 def reconcile_control_totals(resolved: DataFrame, tol: float = 0.0001) -> DataFrame:
@@ -92,15 +102,15 @@ def reconcile_control_totals(resolved: DataFrame, tol: float = 0.0001) -> DataFr
     Rows are exploded and summed per upload; the partial aggregation adds up
     each task's share of a large upload before the shuffle.
     """
-    complete = resolved.where(F.size("missing") == F.lit(0))
-    rows = complete.select("upload_id", F.col("cols.bundle_qty").alias("_qi"), F.col("cols.mt_weight").alias("_wi"),
-                           F.explode("rows").alias("_row"))
+    rows = resolved.select("upload_id", F.col("cols.bundle_qty").alias("_qi"), F.col("cols.mt_weight").alias("_wi"),
+                           F.posexplode_outer(F.when(F.col("complete"), F.col("rows"))).alias("_pos", "_row")).where(
+        F.col("_pos").isNotNull())
     sums = rows.groupBy("upload_id").agg(
         F.sum(parse_strict_or_zero(F.get(F.col("_row"), F.col("_qi")))).cast(NUM).alias("server_qty"),
         F.sum(parse_strict_or_zero(F.get(F.col("_row"), F.col("_wi")))).cast(NUM).alias("server_wt"),
     )
-    declared = complete.select("upload_id", "declared_qty", "declared_wt")
-    j = declared.join(sums, "upload_id", "left").select(
+    declared = resolved.select("upload_id", "declared_qty", "declared_wt")
+    j = declared.join(sums, "upload_id").select(
         "upload_id",
         F.coalesce("server_qty", F.lit(0).cast(NUM)).alias("server_qty"),
         F.coalesce("server_wt", F.lit(0).cast(NUM)).alias("server_wt"),
@@ -125,8 +135,10 @@ def normalize_receipt_rows(resolved: DataFrame) -> DataFrame:
 
     Also carries ``uploaded_at`` and ``has_unit_wt`` for the upsert.
     """
-    complete = resolved.where(F.size("missing") == F.lit(0))
-    rows = complete.select("upload_id", "uploaded_at", "cols", F.posexplode("rows").alias("_pos", "_row"))
+    rows = resolved.select("upload_id", "uploaded_at", "cols",
+                           F.posexplode_outer(F.when(F.col("complete"), F.col("rows"))).alias("_pos", "_row")).where(
+        F.col("_pos").isNotNull())
+    rows = spread(rows, "upload_id", "_pos")
 
     def placeholder(idx: F.Column) -> F.Column:
         v = _cell(idx)
@@ -150,7 +162,7 @@ def normalize_receipt_rows(resolved: DataFrame) -> DataFrame:
         "uploaded_at",
         F.col("cols.unit_wt").isNotNull().alias("has_unit_wt"),
     )
-    return out.where((F.col("lot_no") != F.lit("")) & (F.lower("lot_no") != F.lit("nan")))
+    return keep_rows(out, (F.col("lot_no") != F.lit("")) & (F.lower("lot_no") != F.lit("nan")))
 
 
 RECEIPT_ROW_COLUMNS = ["upload_id", "seq", "lot_no", "vessel_name", "owner_name", "cargo_no", "bl_no", "maker",
@@ -205,10 +217,10 @@ def upsert_lots(lots: DataFrame, winners: DataFrame, now: str) -> DataFrame:
 
 def receipt_rejects(parsed: DataFrame, resolved: DataFrame, reconciled: DataFrame) -> DataFrame:
     """Per refused upload, the first reason: the parse reason, ``missing_columns`` or ``control_totals``."""
-    bad_parse = parsed.where(~F.col("ok")).select("upload_id", "reason")
-    bad_cols = resolved.where(F.size("missing") > F.lit(0)).select("upload_id", F.lit("missing_columns").alias("reason"))
-    bad_totals = reconciled.where(~F.col("ok")).select("upload_id", F.lit("control_totals").alias("reason"))
-    return bad_parse.unionByName(bad_cols).unionByName(bad_totals)
+    reason = F.when(~F.col("ok"), F.col("reason")).when(~F.col("complete"), F.lit("missing_columns"))
+    first = keep_rows(resolved.select("upload_id", reason.alias("reason")), F.col("reason").isNotNull())
+    bad_totals = keep_rows(reconciled, ~F.col("ok")).select("upload_id", F.lit("control_totals").alias("reason"))
+    return first.unionByName(bad_totals)
 
 
 def processed_counts(rows: DataFrame) -> DataFrame:
@@ -220,11 +232,13 @@ def processed_counts(rows: DataFrame) -> DataFrame:
 
 def normalize_workbook_rows(parsed: DataFrame) -> DataFrame:
     """Every data row of accepted uploads on the workbook preview fields, by exact header names."""
-    ok = parsed.where(F.col("ok"))
+    ok = parsed
     lot_idx = F.coalesce(*[_idx(F.array_position("headers", h)) for h in WORKBOOK_LOT_HEADERS])
     idx = {f: _idx(F.array_position("headers", h)) for f, h in WORKBOOK_HEADERS.items()}
     rows = ok.select("upload_id", lot_idx.alias("_lot"), *[i.alias(f"_{f}") for f, i in idx.items()],
-                     F.posexplode("rows").alias("_pos", "_row"))
+                     F.posexplode_outer(F.when(F.col("ok"), F.col("rows"))).alias("_pos", "_row")).where(
+        F.col("_pos").isNotNull())
+    rows = spread(rows, "upload_id", "_pos")
 
     def num(f: str) -> F.Column:
         return parse_strict_or_zero(F.get(F.col("_row"), F.col(f"_{f}"))).try_cast(NUM28)
@@ -270,7 +284,7 @@ def preview_receipt_uploads(parsed: DataFrame, rows: DataFrame) -> DataFrame:
         F.round(F.sum("stock_wt"), 3).cast("decimal(38,3)").alias("total_wt"),
         F.count_if(bad).alias("bad_rows"),
     )
-    ups = parsed.where(F.col("ok")).select("upload_id")
+    ups = keep_rows(parsed.select("upload_id", "ok"), F.col("ok")).select("upload_id")
     j = ups.join(per, "upload_id", "left")
     n = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
     return j.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.partitioning import spread
 from ..functions.text import WS_CLASS, utrim_bom
 
 
@@ -19,28 +20,38 @@ def sheet_lines(body: F.Column) -> F.Column:
 
 
 def split_sheet(df: DataFrame, id_col: str, body_col: str = "body") -> DataFrame:
-    """One row per input row with a header line: ``id_col``, ``headers`` and raw data ``lines``.
+    """One row per input row: ``headers`` and raw data ``lines``.
 
     Headers are trimmed of Unicode white space and byte-order marks; data
-    lines are kept as they are.
+    lines are kept as they are. A body without any non-blank line gets NULL
+    headers and no lines.
     """
     kept = sheet_lines(F.col(body_col))
-    return (
-        df.select("*", kept.alias("_lines"))
-        .where(F.size("_lines") > F.lit(0))
-        .select(
-            "*",
-            F.transform(F.split(F.element_at("_lines", 1), "\t", -1), lambda h: utrim_bom(h)).alias("headers"),
-            F.slice("_lines", F.lit(2), F.size("_lines") - F.lit(1)).alias("lines"),
-        )
-        .drop("_lines")
-    )
+    staged = df.select("*", kept.alias("_lines"))
+    has_header = F.size("_lines") > F.lit(0)
+    headers = F.transform(F.split(F.element_at("_lines", 1), "\t", -1), lambda h: utrim_bom(h))
+    return staged.select(
+        "*",
+        F.when(has_header, headers).alias("headers"),
+        F.when(has_header, F.slice("_lines", F.lit(2), F.size("_lines") - F.lit(1)))
+        .otherwise(F.array().cast("array<string>")).alias("lines"),
+    ).drop("_lines")
 
 
 def explode_lines(sheets: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per data line: ``keep`` columns, 1-based ``seq`` and tab-split ``cells``."""
-    return sheets.select(*keep, F.posexplode("lines").alias("_pos", "_line")).select(
-        *keep, (F.col("_pos") + F.lit(1)).cast("bigint").alias("seq"), F.split("_line", "\t", -1).alias("cells")
+    """One row per data line: ``keep`` columns, 1-based ``seq`` and tab-split ``cells``.
+
+    An outer explode plus a filter on its output keeps the optimizer from
+    pushing a derived "has lines" test down into the parsing of the sheet.
+    Lines are hash-partitioned by (sheet, line) right after the explode, so the
+    per-cell parsing that follows is spread over many tasks even when one
+    sheet holds most of the lines or the input is a single file.
+    """
+    lines = sheets.select(*keep, F.posexplode_outer("lines").alias("_pos", "_line")).where(
+        F.col("_pos").isNotNull()
+    ).select(*keep, (F.col("_pos") + F.lit(1)).cast("bigint").alias("seq"), "_line")
+    return spread(lines, F.col(keep[0]), F.col("seq")).select(
+        *keep, "seq", F.split("_line", "\t", -1).alias("cells")
     )
 
 

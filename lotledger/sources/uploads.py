@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.partitioning import spread
 from ..functions.text import STRICT_NUMBER, utrim
 
 NUM = "decimal(38,9)"
@@ -32,7 +33,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     only meaningful where ``ok``; jobs filter on it.
     """
     env = F.from_json(F.col("body"), _ENVELOPE)
-    staged = uploads.select(
+    staged = spread(uploads, "upload_id").select(
         "upload_id", "uploaded_at",
         F.json_object_keys("body").isNotNull().alias("_is_obj"),
         F.from_json(env["headers"], "array<string>").alias("_h"),
@@ -70,8 +71,9 @@ def upload_grid(parsed: DataFrame) -> DataFrame:
     JSON null cells and cells missing from a short row read as ``''``; every
     row is padded to at least the header width.
     """
-    ok = parsed.where(F.col("ok"))
-    rows = ok.select("upload_id", "headers", F.posexplode("rows").alias("_pos", "_row"))
+    rows = parsed.select("upload_id", "headers",
+                         F.posexplode_outer(F.when(F.col("ok"), F.col("rows"))).alias("_pos", "_row")).where(
+        F.col("_pos").isNotNull())
     width = F.greatest(F.size("headers"), F.coalesce(F.size("_row"), F.lit(0)))
     cells = F.transform(F.sequence(F.lit(0), width - F.lit(1)), lambda i: F.coalesce(F.get(F.col("_row"), i), F.lit("")))
     return rows.select("upload_id", (F.col("_pos") + F.lit(1)).cast("bigint").alias("seq"), "headers",
