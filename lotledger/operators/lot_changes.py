@@ -187,43 +187,49 @@ REPLAY_SCHEMA = "kind string, change_id long, outcome string, new_lot_no string,
 
 
 def _replay_bucket(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    """Replay every component that hashed into one bucket, each on its own."""
-    parts = []
-    state_by = dict(tuple(state.groupby("label", sort=False))) if len(state) else {}
-    done = set()
-    for label, ch in changes.groupby("label", sort=False):
-        parts.append(_replay_component(ch, state_by.get(label, state.iloc[0:0])))
-        done.add(label)
-    for label, st in state_by.items():
-        if label not in done:
-            parts.append(_replay_component(changes.iloc[0:0], st))
-    if not parts:
-        return _replay_component(changes.iloc[0:0], state.iloc[0:0])
-    return pd.concat(parts, ignore_index=True)
-
-
-def _replay_component(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    """Apply one component's changes in order to its lots and shipment key counts."""
+    """Replay every component that hashed into one bucket, each on its own, in plain Python."""
+    by_label: dict = {}
+    for r in state.to_dict("records"):
+        by_label.setdefault(r["label"], ([], []))[1].append(r)
+    for c in changes.to_dict("records"):
+        by_label.setdefault(c["label"], ([], []))[0].append(c)
+    now = changes["_now"].iloc[0] if len(changes) else None
+    rows: list[dict] = []
+    for ch, st in by_label.values():
+        rows.extend(_replay_component(ch, st, now))
+    cols = ["kind", "change_id", "outcome", "new_lot_no", *LOT_NAMES]
+    out = pd.DataFrame(rows, columns=cols)
+    for c in cols:
+        if c in ("change_id", "date_at"):
+            continue
+        out[c] = pd.Series([None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
+                            for v in out[c]], dtype=object, index=out.index)
+    out["change_id"] = out["change_id"].astype("Int64")
+    out["date_at"] = pd.to_datetime(out["date_at"])
+    return out
+
+
+def _blank(v) -> bool:
+    return v is None or (isinstance(v, float) and pd.isna(v)) or str(v).strip() == ""
+
+
+def _replay_component(changes: list[dict], state: list[dict], now) -> list[dict]:
+    """Apply one component's changes in order to its lots and shipment key counts; return output rows."""
     lots = {}
     lines: dict = {}
-    for r in state.to_dict("records"):
+    for r in state:
         if r["_is_lot"]:
             lots[r["lot_no"]] = {c: r[c] for c in LOT_NAMES}
         if r["_lines"]:
             lines[r["lot_no"]] = lines.get(r["lot_no"], 0) + int(r["_lines"])
-    now = changes["_now"].iloc[0] if len(changes) else None
-    outcomes = []
     where = {k: k for k in lines}  # original key of shipment lines -> key they carry now
-
-    def blank(v) -> bool:
-        return v is None or (isinstance(v, float) and pd.isna(v)) or str(v).strip() == ""
-
-    for c in changes.sort_values(["changed_at", "change_id"]).to_dict("records"):
+    out = []
+    for c in sorted(changes, key=lambda c: (c["changed_at"], c["change_id"])):
         a, k = c["action"], c["lot_no"]
         if a == "insert":
             if k is not None and k in lots:
                 res = "duplicate"
-            elif blank(k) or any(c[x] is None for x in REQUIRED_ON_INSERT):
+            elif _blank(k) or any(c[x] is None for x in REQUIRED_ON_INSERT):
                 res = "null_required"
             else:
                 row = {x: c[x] for x in ATTRIBUTES}
@@ -237,7 +243,7 @@ def _replay_component(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFram
             else:
                 res = "unknown"
         elif a == "delete":
-            if blank(k):
+            if _blank(k):
                 res = "blank"
             elif k not in lots:
                 res = "unknown"
@@ -250,7 +256,7 @@ def _replay_component(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFram
             n = c["new_lot_no"]
             if k not in lots:
                 res = "unknown"
-            elif blank(n) or n in lots:
+            elif _blank(n) or n in lots:
                 res = "collision"
             else:
                 row = lots.pop(k)
@@ -263,18 +269,10 @@ def _replay_component(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFram
                 res = "renamed"
         else:
             res = "ignored"
-        outcomes.append({"kind": "outcome", "change_id": c["change_id"], "outcome": res})
-    rows = [dict({"kind": "lot", "change_id": None, "outcome": None, "new_lot_no": None}, **r) for r in lots.values()]
-    moves = [{"kind": "move", "lot_no": orig, "new_lot_no": cur} for orig, cur in where.items() if orig != cur]
-    cols = ["kind", "change_id", "outcome", "new_lot_no", *LOT_NAMES]
-    out = pd.DataFrame(outcomes + rows + moves, columns=cols)
-    for c in cols:
-        if c in ("change_id", "date_at"):
-            continue
-        out[c] = pd.Series([None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
-                            for v in out[c]], dtype=object, index=out.index)
-    out["change_id"] = out["change_id"].astype("Int64")
-    out["date_at"] = pd.to_datetime(out["date_at"])
+        out.append({"kind": "outcome", "change_id": c["change_id"], "outcome": res})
+    out.extend(dict({"kind": "lot", "change_id": None, "outcome": None, "new_lot_no": None}, **r)
+               for r in lots.values())
+    out.extend({"kind": "move", "lot_no": orig, "new_lot_no": cur} for orig, cur in where.items() if orig != cur)
     return out
 
 
