@@ -131,24 +131,47 @@ def tag_work_shift(shipments: DataFrame, ts_col: str = "out_date") -> DataFrame:
     return shipments.select("id", ts_col, shift.alias("shift"))
 
 
-def _summary_aggs() -> list[F.Column]:
+def _lot_weights(lots: DataFrame, *cols: F.Column) -> DataFrame:
+    return lots.select("lot_no", "unit_wt", *cols)
+
+
+def _weighted_lines(shipments: DataFrame, lots: DataFrame, *lot_cols: F.Column) -> DataFrame:
+    """Lines with their shipped weight and the given lot-side columns (computed once per lot)."""
+    j = shipments.join(_lot_weights(lots, *lot_cols), "lot_no", "left")
+    return j.withColumn("out_wt", shipped_weight(F.col("out_qty"), F.col("unit_wt"))).drop("unit_wt")
+
+
+def _totals() -> list[F.Column]:
     return [
-        F.count_distinct("out_no").alias("slips"),
         F.count(F.lit(1)).alias("lines"),
+        F.sum("out_qty").alias("out_qty"),
+        F.sum("out_wt").alias("out_wt"),
+    ]
+
+
+def _rollup_totals() -> list[F.Column]:
+    return [
+        F.sum("lines").cast("bigint").alias("lines"),
         F.sum("out_qty").cast("decimal(20,1)").alias("out_qty"),
         F.sum("out_wt").cast("decimal(38,3)").alias("out_wt"),
     ]
 
 
-def daily_dispatch_by_owner(details: DataFrame) -> DataFrame:
-    """Per slip date and trimmed cargo owner: slips, lines, bundles and tonnes."""
+def daily_dispatch_by_owner(shipments: DataFrame, lots: DataFrame) -> DataFrame:
+    """Per slip date and trimmed cargo owner: slips, lines, bundles and tonnes.
+
+    Two-level aggregation: lines are first summed per (slip, owner), so the
+    slip date is parsed once per slip and distinct slips are a plain count.
+    The owner name is trimmed once per lot, before the join.
+    """
+    lines = _weighted_lines(shipments.select("lot_no", "out_no", "out_qty"), lots,
+                            utrim("owner_name").alias("owner_name"))
+    per_slip = lines.groupBy("out_no", "owner_name").agg(*_totals())
     return (
-        details.select(
-            slip_date(F.col("out_no")).alias("slip_date"), utrim("owner_name").alias("owner_name"),
-            "out_no", "out_qty", "out_wt",
-        )
+        per_slip.withColumn("slip_date", slip_date(F.col("out_no")))
         .groupBy("slip_date", "owner_name")
-        .agg(*_summary_aggs())
+        .agg(F.count(F.lit(1)).alias("slips"), *_rollup_totals())
+        .select("slip_date", "owner_name", "slips", "lines", "out_qty", "out_wt")
     )
 
 
@@ -158,15 +181,19 @@ def real_plate(car_no: F.Column) -> F.Column:
     return F.when(F.char_length(p) >= F.lit(4), p)
 
 
-def vehicle_daily_loads(details: DataFrame) -> DataFrame:
-    """Per vehicle and save day: slips, lines, bundles and tonnes, for real plates."""
-    return (
-        details.select(real_plate(F.col("car_no")).alias("plate"), F.to_date("out_date").alias("save_day"),
-                       "out_no", "out_qty", "out_wt")
-        .where(F.col("plate").isNotNull())
-        .groupBy("plate", "save_day")
-        .agg(*_summary_aggs())
-    )
+def vehicle_daily_loads(shipments: DataFrame, lots: DataFrame) -> DataFrame:
+    """Per vehicle and save day: slips, lines, bundles and tonnes, for real plates.
+
+    Lines are first summed per (plate as typed, day, slip), so the plate is
+    cleaned once per group rather than once per line.
+    """
+    lines = _weighted_lines(
+        shipments.select("lot_no", "car_no", F.to_date("out_date").alias("save_day"), "out_no", "out_qty"), lots)
+    per_slip = lines.where(F.col("car_no").isNotNull()).groupBy("car_no", "save_day", "out_no").agg(*_totals())
+    per_plate = (per_slip.withColumn("plate", real_plate(F.col("car_no"))).where(F.col("plate").isNotNull())
+                 .groupBy("plate", "save_day", "out_no").agg(*_rollup_totals()))
+    return per_plate.groupBy("plate", "save_day").agg(F.count(F.lit(1)).alias("slips"), *_rollup_totals()).select(
+        "plate", "save_day", "slips", "lines", "out_qty", "out_wt")
 
 
 def grade_of(steel_type: F.Column) -> F.Column:
@@ -174,18 +201,21 @@ def grade_of(steel_type: F.Column) -> F.Column:
     return F.nullif(utrim(steel_type), F.lit(""))
 
 
-def monthly_dispatch_summary(details: DataFrame) -> DataFrame:
-    """Per save month and steel grade: lines, lots touched, bundles and tonnes."""
-    return (
-        details.select(F.date_format("out_date", "yyyy-MM").alias("month"),
-                       grade_of(F.col("steel_type")).alias("grade"), "lot_no", "out_qty", "out_wt")
-        .groupBy("month", "grade")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("lot_no").alias("lots"),
-            F.sum("out_qty").cast("decimal(20,1)").alias("out_qty"),
-            F.sum("out_wt").cast("decimal(38,3)").alias("out_wt"),
-        )
+def monthly_dispatch_summary(shipments: DataFrame, lots: DataFrame) -> DataFrame:
+    """Per save month and steel grade: lines, lots touched, bundles and tonnes.
+
+    Lines are summed per (month, grade, lot) first; lots touched is then a
+    plain count. The grade is trimmed once per lot.
+    """
+    lines = _weighted_lines(
+        shipments.select("lot_no", F.date_format("out_date", "yyyy-MM").alias("month"), "out_qty"), lots,
+        grade_of(F.col("steel_type")).alias("grade"))
+    per_lot = lines.groupBy("month", "grade", "lot_no").agg(*_totals())
+    return per_lot.groupBy("month", "grade").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("lots"),
+        F.sum("out_qty").cast("decimal(20,1)").alias("out_qty"),
+        F.sum("out_wt").cast("decimal(38,3)").alias("out_wt"),
     )
 
 
@@ -216,24 +246,28 @@ def duplicate_imported_lines(shipments: DataFrame) -> DataFrame:
 def approx_distinct_vehicles_by_day(shipments: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct real plates per save day.
 
-    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``): partial sketches
-    are built map-side and merged per day, so a busy day costs one sketch, not
-    its plate list. Small sets stay in the sketch's exact coupon mode.
+    Plates as typed are deduplicated per day first (partial aggregation), so
+    cleaning runs once per typed plate and day. Mergeable HyperLogLog sketches
+    (``hll_sketch_agg``) are then built per day; small sets stay in the
+    sketch's exact coupon mode.
     """
+    typed = shipments.select("car_no", F.to_date("out_date").alias("save_day")).where(
+        F.col("car_no").isNotNull()).distinct()
     return (
-        shipments.select(real_plate(F.col("car_no")).alias("plate"), F.to_date("out_date").alias("save_day"))
+        typed.select(real_plate(F.col("car_no")).alias("plate"), "save_day")
         .where(F.col("plate").isNotNull())
         .groupBy("save_day")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("plate", lg_config_k)).cast("double").alias("vehicles_est"))
     )
 
 
-def approx_out_qty_quantiles_by_grade(details: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_out_qty_quantiles_by_grade(shipments: DataFrame, lots: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact line counts and approximate median and 90th percentile of bundles per line, per grade."""
     q = F.percentile_approx("out_qty", [0.5, 0.9], accuracy)
+    lines = shipments.select("lot_no", "out_qty").join(
+        lots.select("lot_no", grade_of(F.col("steel_type")).alias("grade")), "lot_no", "left")
     return (
-        details.select(grade_of(F.col("steel_type")).alias("grade"), "out_qty")
-        .groupBy("grade")
+        lines.groupBy("grade")
         .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
         .select("grade", "lines", F.col("_q")[0].cast("decimal(10,1)").alias("p50"),
                 F.col("_q")[1].cast("decimal(10,1)").alias("p90"))

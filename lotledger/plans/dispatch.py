@@ -239,17 +239,17 @@ def tag_work_shift(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_dispatch_by_owner(spark: SparkSession, base: str) -> DataFrame:
     """Per slip date and owner: slips, lines, bundles and tonnes."""
-    return ops.daily_dispatch_by_owner(shipment_details(spark, base))
+    return ops.daily_dispatch_by_owner(*_inputs(spark, base))
 
 
 def vehicle_daily_loads(spark: SparkSession, base: str) -> DataFrame:
     """Per vehicle and save day: slips, lines, bundles and tonnes."""
-    return ops.vehicle_daily_loads(shipment_details(spark, base))
+    return ops.vehicle_daily_loads(*_inputs(spark, base))
 
 
 def monthly_dispatch_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per save month and grade: lines, lots, bundles and tonnes."""
-    return ops.monthly_dispatch_summary(shipment_details(spark, base))
+    return ops.monthly_dispatch_summary(*_inputs(spark, base))
 
 
 def late_saved_shipments(spark: SparkSession, base: str) -> DataFrame:
@@ -269,7 +269,7 @@ def approx_distinct_vehicles_by_day(spark: SparkSession, base: str) -> DataFrame
 
 def approx_out_qty_quantiles_by_grade(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of bundles per line, per grade."""
-    return ops.approx_out_qty_quantiles_by_grade(shipment_details(spark, base))
+    return ops.approx_out_qty_quantiles_by_grade(*_inputs(spark, base))
 
 
 def overdrawn_lot_lines(spark: SparkSession, base: str) -> DataFrame:
