@@ -78,3 +78,25 @@ def upload_grid(parsed: DataFrame) -> DataFrame:
     cells = F.transform(F.sequence(F.lit(0), width - F.lit(1)), lambda i: F.coalesce(F.get(F.col("_row"), i), F.lit("")))
     return rows.select("upload_id", (F.col("_pos") + F.lit(1)).cast("bigint").alias("seq"), "headers",
                        cells.alias("cells"))
+
+
+def read_record_batches(requests: DataFrame, body_col: str, id_col: str, fields: str) -> DataFrame:
+    """Change batches sent as ``{"rows": [{...}, ...]}``: one row per record, in order.
+
+    ``fields`` is the record schema as a DDL string; fields a record lacks are
+    NULL and extra fields are ignored. Bodies that are not an object with a
+    non-empty ``rows`` array yield a single row with ``reason`` ``empty``.
+    Output: ``id_col``, 1-based ``seq`` (NULL on refusals), the fields, and ``reason``.
+    """
+    parsed = requests.select(id_col, F.from_json(F.col(body_col), f"rows array<struct<{fields}>>").alias("_b"))
+    ok = F.coalesce(F.size("_b.rows") > F.lit(0), F.lit(False))
+    exploded = parsed.select(
+        id_col, ok.alias("_ok"),
+        F.posexplode_outer(F.when(ok, F.col("_b.rows"))).alias("_pos", "_rec"),
+    )
+    names = [f.strip().split(" ", 1)[0] for f in fields.split(",")]
+    return exploded.select(
+        id_col, (F.col("_pos") + F.lit(1)).cast("bigint").alias("seq"),
+        *[F.col(f"_rec.{n}").alias(n) for n in names],
+        F.when(~F.col("_ok"), F.lit("empty")).alias("reason"),
+    )
