@@ -76,3 +76,132 @@ def replay_lot_change_log_resumable(spark: SparkSession, base: str, store: str,
     n_out = sinks.write_counted(outcomes, f"{path}/outcomes", mode="overwrite")
     return {"run": n, "lots": n_lots, "changes_applied": n_out}
 
+
+
+# ---- one change job per request table, each writing new ledger versions -------------------
+
+def _lots_root(store: str) -> str:
+    return f"{store.rstrip('/')}/lots"
+
+
+def _shipments_root(store: str) -> str:
+    return f"{store.rstrip('/')}/shipments"
+
+
+def current_lots(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """The newest lot-ledger version in ``store``, else the table under ``base``."""
+    return sinks.read_current(spark, _lots_root(store)) or read_lots(spark, base)
+
+
+def current_shipments(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """The newest shipment-ledger version in ``store``, else the table under ``base``."""
+    return sinks.read_current(spark, _shipments_root(store)) or read_shipments(spark, base)
+
+
+def _write_lots(df: DataFrame, store: str) -> int:
+    return sinks.write_new_version(df.select(*LOT_NAMES), _lots_root(store))[1]
+
+
+def _write_shipments(df: DataFrame, store: str) -> int:
+    return sinks.write_new_version(df.select(*SHIPMENT_NAMES), _shipments_root(store))[1]
+
+
+def insert_lots_job(spark: SparkSession, base: str, store: str, now: str = NOW) -> dict:
+    """Apply insert requests: the lot ledger as old plus added lots, and a reject table."""
+    lots = current_lots(spark, base, store)
+    added, rejects = change_ops.insert_lots(read_table(spark, base, "lot_changes"), lots, now)
+    n_rej = sinks.write_counted(rejects, f"{store}/insert_rejects", mode="overwrite")
+    return {"lots": _write_lots(lots.unionByName(added.select(*LOT_NAMES)), store), "rejected": n_rej}
+
+
+def update_lots_job(spark: SparkSession, base: str, store: str) -> dict:
+    """Apply update requests and write the lot ledger as a new version."""
+    updated = change_ops.update_lots(read_table(spark, base, "lot_changes"), current_lots(spark, base, store))
+    return {"lots": _write_lots(updated, store)}
+
+
+def delete_lots_job(spark: SparkSession, base: str, store: str) -> dict:
+    """Apply delete requests and write the lot ledger without deleted lots."""
+    outcomes, remaining = change_ops.delete_lots(read_table(spark, base, "lot_changes"),
+                                                 current_lots(spark, base, store), current_shipments(spark, base, store))
+    n_out = sinks.write_counted(outcomes, f"{store}/delete_outcomes", mode="overwrite")
+    return {"lots": _write_lots(remaining, store), "requests": n_out}
+
+
+def rename_lots_job(spark: SparkSession, base: str, store: str) -> dict:
+    """Apply rename requests and write both ledgers with the new keys."""
+    outcomes, lots, ships = change_ops.rename_lots(read_table(spark, base, "lot_changes"),
+                                                   current_lots(spark, base, store),
+                                                   current_shipments(spark, base, store))
+    n_out = sinks.write_counted(outcomes, f"{store}/rename_outcomes", mode="overwrite")
+    return {"lots": _write_lots(lots, store), "shipments": _write_shipments(ships, store), "requests": n_out}
+
+
+def upsert_receipts_job(spark: SparkSession, base: str, store: str, now: str = NOW) -> dict:
+    """Apply receipt uploads; write the lot ledger, the reject table and processed counts."""
+    from ..operators import receipts as receipt_ops
+    from ..sources.uploads import parse_uploads
+
+    parsed = parse_uploads(read_table(spark, base, "receipt_uploads"))
+    resolved = receipt_ops.with_receipt_columns(parsed)
+    reconciled = receipt_ops.reconcile_control_totals(resolved)
+    rows = receipt_ops.accepted_receipt_rows(resolved, reconciled)
+    ledger = receipt_ops.upsert_lots(current_lots(spark, base, store), receipt_ops.latest_receipts(rows), now)
+    n_rej = sinks.write_counted(receipt_ops.receipt_rejects(parsed, resolved, reconciled),
+                                f"{store}/receipt_rejects", mode="overwrite")
+    n_proc = sinks.write_counted(receipt_ops.processed_counts(rows), f"{store}/receipt_processed", mode="overwrite")
+    return {"lots": _write_lots(ledger, store), "rejected": n_rej, "uploads_applied": n_proc}
+
+
+def post_request_batches_job(spark: SparkSession, base: str, store: str, now: str = NOW,
+                             cumulative: bool = False) -> dict:
+    """Post request batches; write the shipment ledger as old plus appended lines, and the rejects."""
+    from ..operators import requests as request_ops
+
+    ships = current_shipments(spark, base, store)
+    last_id = ships.agg(F.max("id")).first()[0] or 0
+    appended, rejects = request_ops.post_request_batches(read_table(spark, base, "dispatch_requests"),
+                                                         current_lots(spark, base, store), ships, now, last_id,
+                                                         cumulative)
+    appended = sinks.freeze_for_write(appended)
+    n_rej = sinks.write_counted(rejects, f"{store}/request_rejects", mode="overwrite")
+    n_new = appended.count()
+    return {"shipments": _write_shipments(ships.unionByName(appended.select(*SHIPMENT_NAMES)), store),
+            "appended": n_new, "rejected_lines": n_rej}
+
+
+def apply_shipment_edits_job(spark: SparkSession, base: str, store: str) -> dict:
+    """Apply line edits; write the shipment ledger as a new version and count changed lines."""
+    from ..operators import requests as request_ops
+
+    edited = request_ops.apply_shipment_edits(read_table(spark, base, "shipment_edits"),
+                                              current_shipments(spark, base, store))
+    obs_path = f"{store}/edit_flags"
+    sinks.write_counted(edited.select("id", "changed"), obs_path, mode="overwrite")
+    changed = spark.read.parquet(obs_path).where(F.col("changed")).count()
+    return {"shipments": _write_shipments(edited, store), "changed": changed}
+
+
+def delete_requested_slips_job(spark: SparkSession, base: str, store: str) -> dict:
+    """Delete requested slips; write the shipment ledger without their lines and the outcomes."""
+    from ..operators import requests as request_ops
+
+    outcomes, remaining = request_ops.delete_requested_slips(read_table(spark, base, "slip_deletes"),
+                                                             current_shipments(spark, base, store))
+    n_out = sinks.write_counted(outcomes, f"{store}/slip_delete_outcomes", mode="overwrite")
+    return {"shipments": _write_shipments(remaining, store), "requests": n_out}
+
+
+def export_lots_json_job(spark: SparkSession, base: str, folder: str) -> int:
+    """Write one JSON text line per lot into ``folder``."""
+    from ..operators import stock as stock_ops
+
+    return sinks.write_json_lines(stock_ops.export_lots_json(read_lots(spark, base)), folder)
+
+
+def export_stock_report_job(spark: SparkSession, base: str, folder: str) -> int:
+    """Write the stock report as tab-separated text files into ``folder``."""
+    from ..operators import stock as stock_ops
+
+    report = stock_ops.stock_report(read_lots(spark, base), read_shipments(spark, base))
+    return sinks.write_text_export(stock_ops.stock_report_text(report), folder)

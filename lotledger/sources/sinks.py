@@ -85,3 +85,10 @@ def write_text_export(df: DataFrame, folder: str) -> int:
     (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
      .option("sep", "\t").option("header", "true").option("quote", "").csv(folder))
     return int(obs.get["rows"])
+
+
+def freeze_for_write(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` to the shared checkpoint folder so that it is computed once before several writes."""
+    from ..functions.ordering import freeze
+
+    return freeze(df)

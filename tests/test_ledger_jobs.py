@@ -51,3 +51,30 @@ def test_exports_write_every_row(spark, data_root, scratch_dir):
     path2, _ = sinks.write_new_version(lots, os.path.join(scratch_dir, "ledger"))
     assert path.endswith("v=1") and path2.endswith("v=2") and rows == lots.count()
     assert sinks.read_current(spark, os.path.join(scratch_dir, "ledger")).count() == rows
+
+
+def test_change_jobs_write_consistent_versions(spark, data_root, scratch_dir):
+    from lotledger.plans import requests as request_plans
+    from lotledger.plans import stock as stock_plans
+
+    base = os.path.join(data_root, "sf0.001")
+    store = os.path.join(scratch_dir, "store")
+    n_lots = read_lots(spark, base).count()
+    n_lines = read_shipments(spark, base).count()
+    added = lot_changes.insert_lots(spark, base).count()
+    assert jobs.insert_lots_job(spark, base, store)["lots"] == n_lots + added
+    assert jobs.update_lots_job(spark, base, store)["lots"] == n_lots + added
+    # requests are checked against the stored ledgers, which now hold the inserted lots too
+    out = jobs.post_request_batches_job(spark, base, store)
+    posted = out["appended"]
+    assert posted >= request_plans.post_request_batches(spark, base).count()
+    assert out["shipments"] == n_lines + posted
+    ledger = jobs.current_shipments(spark, base, store)
+    assert ledger.select("id").distinct().count() == ledger.count()
+    edits = jobs.apply_shipment_edits_job(spark, base, store)
+    assert edits["shipments"] == n_lines + posted
+    deleted = jobs.delete_requested_slips_job(spark, base, store)
+    assert deleted["shipments"] <= n_lines + posted
+    assert jobs.export_lots_json_job(spark, base, os.path.join(scratch_dir, "json")) == n_lots
+    assert jobs.export_stock_report_job(spark, base, os.path.join(scratch_dir, "report")) == \
+        stock_plans.stock_report(spark, base).count()
