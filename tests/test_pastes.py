@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.plans import pastes as plans
 from tests import brute
@@ -159,3 +160,53 @@ def test_import(spark, data_root, folder):
     ids = [r.id for r in sorted(rows, key=lambda r: (r.paste_id, r.seq))]
     assert ids == list(range(last_id + 1, last_id + 1 + len(ids)))
     assert {r.paste_id: r.reason for r in rejects.collect()} == reasons
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_totals_and_weight_discrepancy(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    lines = _want_lines(base)
+    unit = {r.lot_no: r.unit_wt for r in pd.read_parquet(os.path.join(base, "lots.parquet")).itertuples()}
+    per_paste: dict = {}
+    for d in lines:
+        per_paste.setdefault(d["paste_id"], []).append(d)
+    want = {(p, len({x["out_no"] for x in ls}), len(ls), sum((x["out_qty"] for x in ls), Decimal(0)),
+             sum((x["inout_wt"] for x in ls), Decimal(0))) for p, ls in per_paste.items()}
+    assert {tuple(r) for r in plans.dispatch_totals(spark, base).collect()} == want
+    per_slip: dict = {}
+    for d in lines:
+        per_slip.setdefault((d["paste_id"], d["out_no"]), []).append(d)
+    want = set()
+    for (p, o), ls in per_slip.items():
+        sheet = sum((x["inout_wt"] for x in ls), Decimal(0))
+        ledger = sum((x["out_qty"] * unit[x["lot_no"]] if x["lot_no"] in unit else Decimal(0) for x in ls),
+                     Decimal(0)).quantize(Decimal("0.001"), rounding="ROUND_HALF_UP")
+        gaps = sum(1 for x in ls if x["lot_no"] not in unit or unit[x["lot_no"]] == 0)
+        want.add((p, o, sheet, ledger, sheet - ledger, gaps))
+    assert {tuple(r) for r in plans.weight_discrepancy_by_slip(spark, base).collect()} == want
+
+
+def test_hand_made_paste(spark):
+    from lotledger.operators import pastes as ops
+
+    # made-up paste for the test: a blank line, a row without a lot, unit suffixes and a bad weight
+    body = ("일자\t번호\tLOT / NO\t화주명\t수량\t운송수량\t수불중량(t)\t차량번호\r\n"
+            "2026-01-12\t7\tLB\t가나상사\t99\t2\t3.000\t12가 3456\r\n"
+            "2026/01/12\t7\t LA \t가나상사\t99\t1.5묶음\t3.001\t12가 3456\r\n"
+            "\r\n"
+            "20260112\t12345\tLC\t다라철강\t99\t1,000\tx\r\n"
+            "2026-01-12\t8\t\t다라철강\t99\t4\t4\t.\r\n")
+    pastes = spark.createDataFrame([(1, body)], "paste_id long, body string").withColumn(
+        "pasted_at", F.current_timestamp())
+    lines = ops.normalize_dispatch_rows(ops.paste_sheets(pastes))
+    got = {(r.out_no, r.lot_no, r.out_qty, r.inout_wt, r.car_no) for r in lines.collect()}
+    assert got == {
+        ("202601120007", "LB", Decimal("2"), Decimal("3"), "12가 3456"),
+        ("202601120007", "LA", Decimal("1.5"), Decimal("3.001"), "12가 3456"),
+        ("2026011212345", "LC", Decimal("1000"), Decimal("0"), ""),
+    }
+    groups = {r.out_no: (list(r.lot_nos), r.sum_qty, r.sum_wt) for r in ops.slip_groups(lines).collect()}
+    assert groups["202601120007"] == (["LA", "LB"], Decimal("3.5"), Decimal("6.001"))
+    assert groups["2026011212345"] == (["LC"], Decimal("1000"), Decimal("0"))
+    t = ops.dispatch_totals(lines).first()
+    assert (t.slips, t.lines, t.total_qty, t.total_wt) == (2, 3, Decimal("1003.5"), Decimal("6.001"))
