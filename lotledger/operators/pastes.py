@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ordering import freeze, running_sum, with_position
 from ..functions.partitioning import keep_rows, spread
-from ..functions.text import WS_CLASS, parse_leading, round_half_up, utrim_bom
+from ..functions.text import WS_CLASS, parse_leading, utrim_bom
 from ..sources.sheets import explode_lines, split_sheet
 
 # Loose header patterns per dispatch field (case-insensitive regex search on the
