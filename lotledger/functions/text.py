@@ -76,12 +76,6 @@ def parse_strict_or_zero(c: Column | str) -> Column:
     return F.coalesce(parse_strict(c), F.lit(0).cast(NUM))
 
 
-def parse_strict_nocomma(c: Column | str) -> Column:
-    """Trimmed whole-cell number without comma removal; NULL if not a number."""
-    s = utrim(c)
-    return F.when(F.regexp_like(s, F.lit(STRICT_NUMBER)), s.try_cast(NUM))
-
-
 def parse_leading(c: Column | str) -> Column:
     """Longest leading number after removing commas and trimming; NULL if none."""
     s = utrim_bom(F.regexp_replace(_c(c), ",", ""))
@@ -93,11 +87,6 @@ def parse_leading_or_zero(c: Column | str) -> Column:
     return F.coalesce(parse_leading(c), F.lit(0).cast(NUM))
 
 
-def round_half_up(c: Column | str, scale: int, precision: int) -> Column:
-    """Half-up rounding of a decimal, cast to ``decimal(precision, scale)``."""
-    return F.round(_c(c), scale).cast(f"decimal({precision},{scale})")
-
-
 def slip_date(out_no: Column | str) -> Column:
     """The first eight characters of a slip number as a date, NULL if not a valid yyyyMMdd."""
     head = F.substring(_c(out_no), 1, 8)

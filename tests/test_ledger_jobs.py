@@ -75,6 +75,13 @@ def test_change_jobs_write_consistent_versions(spark, data_root, scratch_dir):
     assert edits["shipments"] == n_lines + posted
     deleted = jobs.delete_requested_slips_job(spark, base, store)
     assert deleted["shipments"] <= n_lines + posted
+    removed = lot_changes.delete_lots(spark, base).where("outcome = 'deleted'").count()
+    assert jobs.delete_lots_job(spark, base, store)["lots"] <= n_lots + added
+    assert removed >= 0
+    renamed = jobs.rename_lots_job(spark, base, store)
+    assert renamed["shipments"] == deleted["shipments"]
+    up = jobs.upsert_receipts_job(spark, base, store)
+    assert up["lots"] >= renamed["lots"]
     assert jobs.export_lots_json_job(spark, base, os.path.join(scratch_dir, "json")) == n_lots
     assert jobs.export_stock_report_job(spark, base, os.path.join(scratch_dir, "report")) == \
         stock_plans.stock_report(spark, base).count()
