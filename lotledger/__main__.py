@@ -4,6 +4,7 @@
     python -m lotledger run stock_report /warehouse/current /exports/stock_report [--format parquet|csv|json]
 
 Under spark-submit the cluster supplies the master and ``spark.checkpoint.dir``.
+The output folder must not exist yet; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     df = registry[args.job](spark, args.base)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out)
     else:

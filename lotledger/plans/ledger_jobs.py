@@ -7,7 +7,7 @@ committed, so a run that stops half-way is simply redone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import lot_changes as change_ops
@@ -60,21 +60,20 @@ def replay_lot_change_log_resumable(spark: SparkSession, base: str, store: str,
     ``run=<n>/outcomes``; only runs whose outcomes are committed count.
     """
     runs = sinks.committed_children(spark, store, "run=", marker="outcomes/_SUCCESS")
+    path = sinks.next_child(spark, store, "run=")
     changes = read_table(spark, base, "lot_changes")
     if runs:
         last = runs[-1][1]
         lots, shipments = spark.read.parquet(f"{last}/lots"), spark.read.parquet(f"{last}/shipments")
         applied = spark.read.parquet(*[f"{p}/outcomes" for _, p in runs]).select("change_id")
         changes = changes.join(applied, "change_id", "left_anti")
-        n = runs[-1][0] + 1
     else:
-        lots, shipments, n = read_lots(spark, base), read_shipments(spark, base), 1
+        lots, shipments = read_lots(spark, base), read_shipments(spark, base)
     final, final_ship, outcomes = change_ops.replay_lot_change_log(changes, lots, shipments, now)
-    path = f"{store.rstrip('/')}/run={n}"
-    n_lots = sinks.write_counted(final.select(*LOT_NAMES), f"{path}/lots", mode="overwrite")
-    sinks.write_counted(final_ship.select(*SHIPMENT_NAMES), f"{path}/shipments", mode="overwrite")
-    n_out = sinks.write_counted(outcomes, f"{path}/outcomes", mode="overwrite")
-    return {"run": n, "lots": n_lots, "changes_applied": n_out}
+    n_lots = sinks.write_counted(final.select(*LOT_NAMES), f"{path}/lots")
+    sinks.write_counted(final_ship.select(*SHIPMENT_NAMES), f"{path}/shipments")
+    n_out = sinks.write_counted(outcomes, f"{path}/outcomes")
+    return {"run": int(path.rsplit("=", 1)[1]), "lots": n_lots, "changes_applied": n_out}
 
 
 
@@ -110,7 +109,7 @@ def insert_lots_job(spark: SparkSession, base: str, store: str, now: str = NOW)
     """Apply insert requests: the lot ledger as old plus added lots, and a reject table."""
     lots = current_lots(spark, base, store)
     added, rejects = change_ops.insert_lots(read_table(spark, base, "lot_changes"), lots, now)
-    n_rej = sinks.write_counted(rejects, f"{store}/insert_rejects", mode="overwrite")
+    n_rej = sinks.append_run(rejects, f"{store}/insert_rejects")[1]
     return {"lots": _write_lots(lots.unionByName(added.select(*LOT_NAMES)), store), "rejected": n_rej}
 
 
@@ -124,7 +123,7 @@ def delete_lots_job(spark: SparkSession, base: str, store: str) -> dict:
     """Apply delete requests and write the lot ledger without deleted lots."""
     outcomes, remaining = change_ops.delete_lots(read_table(spark, base, "lot_changes"),
                                                  current_lots(spark, base, store), current_shipments(spark, base, store))
-    n_out = sinks.write_counted(outcomes, f"{store}/delete_outcomes", mode="overwrite")
+    n_out = sinks.append_run(outcomes, f"{store}/delete_outcomes")[1]
     return {"lots": _write_lots(remaining, store), "requests": n_out}
 
 
@@ -133,7 +132,7 @@ def rename_lots_job(spark: SparkSession, base: str, store: str) -> dict:
     outcomes, lots, ships = change_ops.rename_lots(read_table(spark, base, "lot_changes"),
                                                    current_lots(spark, base, store),
                                                    current_shipments(spark, base, store))
-    n_out = sinks.write_counted(outcomes, f"{store}/rename_outcomes", mode="overwrite")
+    n_out = sinks.append_run(outcomes, f"{store}/rename_outcomes")[1]
     return {"lots": _write_lots(lots, store), "shipments": _write_shipments(ships, store), "requests": n_out}
 
 
@@ -147,9 +146,8 @@ def upsert_receipts_job(spark: SparkSession, base: str, store: str, now: str = N
     reconciled = receipt_ops.reconcile_control_totals(resolved)
     rows = receipt_ops.accepted_receipt_rows(resolved, reconciled)
     ledger = receipt_ops.upsert_lots(current_lots(spark, base, store), receipt_ops.latest_receipts(rows), now)
-    n_rej = sinks.write_counted(receipt_ops.receipt_rejects(parsed, resolved, reconciled),
-                                f"{store}/receipt_rejects", mode="overwrite")
-    n_proc = sinks.write_counted(receipt_ops.processed_counts(rows), f"{store}/receipt_processed", mode="overwrite")
+    n_rej = sinks.append_run(receipt_ops.receipt_rejects(parsed, resolved, reconciled), f"{store}/receipt_rejects")[1]
+    n_proc = sinks.append_run(receipt_ops.processed_counts(rows), f"{store}/receipt_processed")[1]
     return {"lots": _write_lots(ledger, store), "rejected": n_rej, "uploads_applied": n_proc}
 
 
@@ -164,7 +162,7 @@ def post_request_batches_job(spark: SparkSession, base: str, store: str, now: st
                                                          current_lots(spark, base, store), ships, now, last_id,
                                                          cumulative)
     appended = sinks.freeze_for_write(appended)
-    n_rej = sinks.write_counted(rejects, f"{store}/request_rejects", mode="overwrite")
+    n_rej = sinks.append_run(rejects, f"{store}/request_rejects")[1]
     n_new = appended.count()
     return {"shipments": _write_shipments(ships.unionByName(appended.select(*SHIPMENT_NAMES)), store),
             "appended": n_new, "rejected_lines": n_rej}
@@ -176,10 +174,10 @@ def apply_shipment_edits_job(spark: SparkSession, base: str, store: str) -> dict
 
     edited = request_ops.apply_shipment_edits(read_table(spark, base, "shipment_edits"),
                                               current_shipments(spark, base, store))
-    obs_path = f"{store}/edit_flags"
-    sinks.write_counted(edited.select("id", "changed"), obs_path, mode="overwrite")
-    changed = spark.read.parquet(obs_path).where(F.col("changed")).count()
-    return {"shipments": _write_shipments(edited, store), "changed": changed}
+    obs = Observation("edits")
+    observed = edited.observe(obs, F.count_if(F.col("changed")).alias("changed"))
+    n = _write_shipments(observed, store)
+    return {"shipments": n, "changed": int(obs.get["changed"])}
 
 
 def delete_requested_slips_job(spark: SparkSession, base: str, store: str) -> dict:
@@ -188,7 +186,7 @@ def delete_requested_slips_job(spark: SparkSession, base: str, store: str) -> di
 
     outcomes, remaining = request_ops.delete_requested_slips(read_table(spark, base, "slip_deletes"),
                                                              current_shipments(spark, base, store))
-    n_out = sinks.write_counted(outcomes, f"{store}/slip_delete_outcomes", mode="overwrite")
+    n_out = sinks.append_run(outcomes, f"{store}/slip_delete_outcomes")[1]
     return {"shipments": _write_shipments(remaining, store), "requests": n_out}
 
 
