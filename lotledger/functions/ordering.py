@@ -107,18 +107,26 @@ def with_runs(frozen: DataFrame, key: str, name: str = "run", start_name: str =
     )
 
 
+# Largest key group a single task may sort and scan for a running total.
+MAX_GROUP_ROWS = 2_000_000
+
+
 def running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     sums: dict[str, Column | str],
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Per-key running sums in ``order``, inclusive of the current row.
 
-    ``sums`` maps each output column to the value it accumulates. Skew-safe:
-    the global sort on (keys, order) splits a hot key over many partitions;
-    each partition sums its share of a key locally and adds the totals of the
-    same key in the partitions before it. Rows with a NULL key are dropped.
+    ``sums`` maps each output column to the value it accumulates. Rows with
+    a NULL key are dropped. The largest key group is measured first (a
+    partial aggregate): when it holds at most ``max_group_rows`` rows, a
+    window partitioned by the keys is used, since every group fits one task.
+    Otherwise the skew-safe path runs: a global sort on (keys, order) splits
+    a hot key over many partitions; each partition sums its share of a key
+    locally and adds the totals of the same key in the partitions before it.
     """
     keep = F.lit(True)
     for k in keys:
@@ -126,6 +134,13 @@ def running_sum(
     staged = df.where(keep)
     vals = {f"_v{i}": (F.col(v) if isinstance(v, str) else v) for i, v in enumerate(sums.values())}
     staged = staged.select("*", *[c.alias(n) for n, c in vals.items()])
+    largest = staged.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        out = staged
+        for name, n in zip(sums, vals):
+            out = out.withColumn(name, F.sum(n).over(w))
+        return out.drop(*vals)
     frozen = sorted_frozen(staged, [*keys, *order])
     partial = frozen.groupBy("_part", *keys).agg(*[F.sum(n).alias(f"_p{n}") for n in vals])
     wk = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -134,6 +149,6 @@ def running_sum(
     )
     joined = frozen.join(carry, ["_part", *keys])
     wl = Window.partitionBy("_part", *keys).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
-    for out, n in zip(sums, vals):
-        joined = joined.withColumn(out, F.col(f"_c{n}") + F.sum(n).over(wl))
+    for out_name, n in zip(sums, vals):
+        joined = joined.withColumn(out_name, F.col(f"_c{n}") + F.sum(n).over(wl))
     return joined.drop(*vals, *[f"_c{n}" for n in vals])

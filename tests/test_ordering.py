@@ -32,9 +32,12 @@ def _rows():
 def test_running_sum_with_a_hot_key(spark, many_partitions):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, k string, v int, g string").repartition(8)
-    out = running_sum(df, ["k"], ["id"], {"total": "v", "n": F.lit(1)})
+    out = running_sum(df, ["k"], ["id"], {"total": "v", "n": F.lit(1)}, max_group_rows=1000)
     assert out.where(F.col("k") == "HOT").select("_part").distinct().count() > 1
     got = {r.id: (r.total, r.n) for r in out.collect()}
+    small = running_sum(df, ["k"], ["id"], {"total": "v", "n": F.lit(1)})
+    assert "_part" not in small.columns
+    assert {r.id: (r.total, r.n) for r in small.collect()} == got
     want, acc, cnt = {}, {}, {}
     for i, k, v, _ in sorted(rows):
         acc[k] = acc.get(k, 0) + v
