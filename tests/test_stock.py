@@ -69,3 +69,24 @@ def test_export_lots_json_keeps_nulls(spark, data_root):
         obj = json.loads(r.json)
         assert set(obj) == keys
         assert obj["lot_no"] == r.lot_no
+
+
+def test_export_lots_json_values(spark, data_root):
+    import json
+
+    import pandas as pd
+
+    base = os.path.join(data_root, "odd")
+    lots = pd.read_parquet(os.path.join(base, "lots.parquet"))
+    lots = lots.astype(object).where(lots.notna(), None)
+    want = {}
+    for r in lots.itertuples():
+        want[r.lot_no] = {
+            "bundle_qty": None if r.bundle_qty is None else str(r.bundle_qty),
+            "mt_weight": None if r.mt_weight is None else str(r.mt_weight),
+            "date": None if r.date_at is None else r.date_at.strftime("%Y-%m-%d %H:%M"),
+            "steel_type": r.steel_type,
+        }
+    for row in plans.export_lots_json(spark, base).collect():
+        obj = json.loads(row.json)
+        assert {k: obj[k] for k in ("bundle_qty", "mt_weight", "date", "steel_type")} == want[row.lot_no]
