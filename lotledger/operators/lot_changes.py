@@ -172,10 +172,11 @@ def key_components(changes: DataFrame, max_rounds: int = 64) -> DataFrame:
     for _ in range(max_rounds):
         offers = edges.join(labels.withColumnRenamed("k", "a"), "a").select(F.col("b").alias("k"), "label")
         nxt = labels.unionByName(offers).groupBy("k").agg(F.min("label").alias("label"))
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "k").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = freeze(nxt)
-        if changed == 0:
+        labels_next = freeze(nxt)
+        settled = labels_next.join(labels.withColumnRenamed("label", "_old"), "k").where(
+            F.col("label") != F.col("_old")).isEmpty()
+        labels = labels_next
+        if settled:
             break
     return labels
 
