@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotledger.llm import chunk_dedup, simhash
+from lotledger.llm import chunk_dedup, mixing, quality, simhash, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -20,3 +21,24 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Every document's text without passages that an earlier document or place already has."""
     docs = chunk_dedup.remove_repeats(_read(spark, folder, "documents"))
     return docs.select("doc_id", "removed_bytes", "removed_spans", "text")
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's line-first quality counts and verdict."""
+    return quality.clean_lines(_read(spark, folder, "documents")).drop("cleaned")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes from every document."""
+    plan = mixing.plan_mix(mixing.with_sizes(_read(spark, folder, "documents")))
+    return plan.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learnt without the fifth of the labels that is held out for measuring."""
+    docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.with_scores(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
