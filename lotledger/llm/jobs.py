@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import chunk_dedup, mixing, quality, simhash, toxicity
+from lotledger.llm import bpe, chunk_dedup, mixing, quality, simhash, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -42,3 +44,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.with_scores(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Every document's token ids and the bytes they decode to, as digests; ``ranks`` is a rank file."""
+    table = bpe.read_ranks(spark, ranks or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    docs = bpe.with_ids(_read(spark, folder, "documents").select("doc_id", "text"), table)
+    return docs.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded(F.col("ids"), table), 256).alias("decoded_sha256"),
+    )
