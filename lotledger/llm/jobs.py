@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import bpe, chunk_dedup, mixing, quality, simhash, toxicity
+from lotledger.llm import bpe, chunk_dedup, mixing, quality, simhash, toxicity, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +54,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = No
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(bpe.decoded(F.col("ids"), table), 256).alias("decoded_sha256"),
     )
+
+
+def pages_through_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, as read back from the WARC archives that all pages were written to."""
+    return warc.read_archives(spark, warc.write_archives(_read(spark, folder, "pages")))
