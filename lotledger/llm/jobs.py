@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import bpe, chunk_dedup, mixing, quality, simhash, toxicity, warc
+from lotledger.llm import bpe, chunk_dedup, mixing, quality, simhash, token_files, toxicity, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -59,3 +59,10 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = No
 def pages_through_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record, as read back from the WARC archives that all pages were written to."""
     return warc.read_archives(spark, warc.write_archives(_read(spark, folder, "pages")))
+
+
+def documents_through_token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's place in the token files that all documents were written to, and the checksum of its ids as read."""
+    path = token_files.write_token_files(
+        _read(spark, folder, "documents"), tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
