@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import bpe, chunk_dedup, mixing, quality, simhash, token_files, toxicity, warc
+from lotledger.llm import bpe, chunk_dedup, embedding_dedup, mixing, quality, simhash, token_files, toxicity, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -66,3 +66,8 @@ def documents_through_token_files(spark: SparkSession, folder: str, tokenizer: s
     path = token_files.write_token_files(
         _read(spark, folder, "documents"), tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of near duplicates and the smallest id of its group."""
+    return embedding_dedup.near_duplicate_vectors(_read(spark, folder, "embeddings"), cosine=0.9)
