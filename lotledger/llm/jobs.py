@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import bpe, chunk_dedup, embedding_dedup, mixing, quality, simhash, token_files, toxicity, warc
+from lotledger.llm import bpe, chunk_dedup, embedding_dedup, mixing, quality, repeat_removal, simhash, token_files, toxicity, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -71,3 +71,9 @@ def documents_through_token_files(spark: SparkSession, folder: str, tokenizer: s
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's number of near duplicates and the smallest id of its group."""
     return embedding_dedup.near_duplicate_vectors(_read(spark, folder, "embeddings"), cosine=0.9)
+
+
+def documents_without_seen_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after removal of all 100-byte strings seen before: sizes and a digest of what is left."""
+    docs = repeat_removal.remove_seen(_read(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
