@@ -55,7 +55,8 @@ def _slots(targets: DataFrame, block_words: int, shards: int, seed: int) -> Data
     ).where("want > 0").selectExpr("*", "explode(sequence(0L, (want - 1) div size)) as turn")
     turns = turns.selectExpr("place", "n", "turn", "least(size, want - turn * size) as words")
     rows = turns.selectExpr("*", f"explode(sequence(0L, (words - 1) div {block_words * _SLOTS_PER_ROW})) as part")
-    slots = rows.repartition("place", "turn", "part").selectExpr(
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = rows.repartition(tasks, "place", "turn", "part").selectExpr(
         "*", f"explode(sequence(part * {_SLOTS_PER_ROW}, "
              f"least(part * {_SLOTS_PER_ROW} + {_SLOTS_PER_ROW - 1}, (words - 1) div {block_words}))) as k"
     )
@@ -103,7 +104,9 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
     pieces = placed.where("size > 0").selectExpr(
         "place", "first", "size", f"explode(sequence(first div {block_words}, (first + size - 1) div {block_words})) as block"
     )
-    taken = pieces.join(_slots(targets, block_words, shards, seed), ["place", "block"]).selectExpr(
+    # Spark judges the slots by the few rows they are made from and would broadcast them.
+    slots = _slots(targets, block_words, shards, seed).hint("merge")
+    taken = pieces.join(slots, ["place", "block"]).selectExpr(
         "place", "first", "shard", "turn", "k", f"greatest(block * {block_words} - first, 0L) as start",
         f"least(first + size, block * {block_words} + words) - greatest(first, block * {block_words}) as words",
     ).where("words > 0")
