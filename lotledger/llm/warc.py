@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.ordering import checkpoint_dir, freeze
 
 MAGIC = "WARC/1.1\r\n"
+_SMALL = 1_000_000  # rows to broadcast at most
 _PLACE = "file string, block long, near long, size long"
 _CONTENT = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, url string"
 
@@ -47,6 +48,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "202
     copies = marked.select("page_id", "digest")
     first = copies.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = copies.join(first, "digest").where("page_id <> first").select("page_id", "first").distinct()
+    revisits = freeze(revisits)
+    if revisits.count() <= _SMALL:  # two numbers a row; more are joined by shuffling the pages
+        revisits = F.broadcast(revisits)
     marked = marked.join(revisits, "page_id", "left")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
                     F.octet_length("html"), F.lit("\r\n\r\n"))
