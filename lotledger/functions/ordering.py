@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition << 33 | row in partition
 
@@ -107,6 +108,18 @@ def with_runs(frozen: DataFrame, key: str, name: str = "run", start_name: str =
     )
 
 
+def _exact_sum(df: DataFrame, carried: str, own: str) -> Column:
+    """The sum of two columns in the type of ``own``.
+
+    Adding two decimals of the greatest precision would cost a decimal place, so these are narrowed by one digit first.
+    """
+    kind = df.schema[own].dataType
+    if isinstance(kind, DecimalType) and kind.precision == 38:
+        narrow = DecimalType(37, kind.scale)
+        return (F.col(carried).cast(narrow) + F.col(own).cast(narrow)).cast(kind)
+    return (F.col(carried) + F.col(own)).cast(kind)
+
+
 # Largest key group a single task may sort and scan for a running total.
 MAX_GROUP_ROWS = 2_000_000
 
@@ -145,10 +158,11 @@ def running_sum(
     partial = frozen.groupBy("_part", *keys).agg(*[F.sum(n).alias(f"_p{n}") for n in vals])
     wk = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = partial.select(
-        "_part", *keys, *[F.coalesce(F.sum(f"_p{n}").over(wk), F.lit(0)).alias(f"_c{n}") for n in vals]
+        "_part", *keys, *[F.coalesce(F.sum(f"_p{n}").over(wk), F.lit(0).cast(partial.schema[f"_p{n}"].dataType)).alias(f"_c{n}") for n in vals]
     )
     joined = frozen.join(carry, ["_part", *keys])
     wl = Window.partitionBy("_part", *keys).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
     for out_name, n in zip(sums, vals):
-        joined = joined.withColumn(out_name, F.col(f"_c{n}") + F.sum(n).over(wl))
+        joined = joined.withColumn(f"_s{n}", F.sum(n).over(wl))
+        joined = joined.withColumn(out_name, _exact_sum(joined, f"_c{n}", f"_s{n}")).drop(f"_s{n}")
     return joined.drop(*vals, *[f"_c{n}" for n in vals])

@@ -243,7 +243,7 @@ def duplicate_imported_lines(shipments: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_vehicles_by_day(shipments: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_vehicles_by_day(shipments: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct real plates per save day.
 
     Plates as typed are deduplicated per day first (partial aggregation), so

@@ -155,11 +155,12 @@ def rename_lots(
 
 # ---- replaying the whole log --------------------------------------------------------------
 
-def key_components(changes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def key_components(changes: DataFrame) -> DataFrame:
     """Map every key named in the log to a component label: keys tied by renames share one.
 
-    Min-label propagation over the rename edges; each round is checkpointed
-    so the plan stays short, and the loop ends when no label changes.
+    Every round passes the smallest label over the rename edges, then takes the
+    label of the label, so that a long chain settles in few rounds. Rounds are
+    checkpointed to keep the plan short; the loop ends when no label changes.
     """
     keys = changes.select(F.col("lot_no").alias("k")).unionByName(
         changes.where(F.col("action") == F.lit("rename")).select(F.col("new_lot_no").alias("k"))
@@ -169,15 +170,15 @@ def key_components(changes: DataFrame, max_rounds: int = 64) -> DataFrame:
                                                                     F.col("new_lot_no").alias("b"))
     edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     labels = freeze(keys.select("k", F.col("k").alias("label")))
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         offers = edges.join(labels.withColumnRenamed("k", "a"), "a").select(F.col("b").alias("k"), "label")
-        nxt = labels.unionByName(offers).groupBy("k").agg(F.min("label").alias("label"))
-        labels_next = freeze(nxt)
+        near = freeze(labels.unionByName(offers).groupBy("k").agg(F.min("label").alias("label")))
+        far = near.select(F.col("k").alias("label"), F.col("label").alias("_far"))
+        labels_next = freeze(near.join(far, "label").select("k", F.col("_far").alias("label")))
         settled = labels_next.join(labels.withColumnRenamed("label", "_old"), "k").where(
             F.col("label") != F.col("_old")).isEmpty()
         labels = labels_next
-        if settled:
-            break
     return labels
 
 

@@ -182,7 +182,9 @@ def weight_discrepancy_by_slip(lines: DataFrame, lots: DataFrame) -> DataFrame:
     """Per paste and slip: sheet weight against bundles times the ledger's unit weights."""
     unit = lots.select("lot_no", "unit_wt")
     j = lines.join(unit, "lot_no", "left")
-    ledger = F.coalesce(F.col("out_qty") * F.col("unit_wt"), F.lit(0))
+    # At these widths the product keeps all its places; wider factors would round each line.
+    exact = F.expr("try_cast(out_qty as decimal(22,9)) * try_cast(unit_wt as decimal(15,6))")
+    ledger = F.coalesce(exact, F.expr("try_cast(out_qty * unit_wt as decimal(38,15))"), F.lit(0))
     no_unit = F.col("unit_wt").isNull() | (F.col("unit_wt") == F.lit(0))
     g = j.groupBy("paste_id", "out_no").agg(
         F.sum("inout_wt").cast(NUM38).alias("sheet_wt"),

@@ -154,3 +154,12 @@ def test_replay(spark, data_root, folder):
     for r in final_ship.select("lot_no").collect():
         counts[r.lot_no] = counts.get(r.lot_no, 0) + 1
     assert counts == {k: v for k, v in lines.items() if v}
+
+
+def test_a_long_rename_chain_is_one_component(spark):
+    from lotledger.operators.lot_changes import key_components
+
+    rows = [("rename", f"K{i:03}", f"K{i + 1:03}") for i in range(200)] + [("update", "Z", None)]
+    changes = spark.createDataFrame(rows, "action string, lot_no string, new_lot_no string").repartition(4)
+    got = {r.k: r.label for r in key_components(changes).collect()}
+    assert got == {**{f"K{i:03}": "K000" for i in range(201)}, "Z": "Z"}

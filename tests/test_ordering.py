@@ -62,3 +62,10 @@ def test_positions_and_runs_span_partitions(spark, many_partitions):
     assert {r.id: r.pos for r in ran} == want_pos
     assert {r.id: (r.run, r.run_start) for r in ran} == want_run
     assert pos.select("_part").distinct().count() > 1
+
+
+def test_running_sum_keeps_nine_decimals_on_both_paths(spark):
+    df = spark.range(9).selectExpr("id", "'k' as k", "cast(0.000000001 as decimal(38,9)) as v").repartition(3)
+    for limit in (1, 1000):
+        out = running_sum(df, ["k"], ["id"], {"total": "v"}, max_group_rows=limit)
+        assert [int(r.total * 10**9) for r in out.orderBy("id").collect()] == list(range(1, 10))

@@ -210,3 +210,12 @@ def test_hand_made_paste(spark):
     assert groups["2026011212345"] == (["LC"], Decimal("1000"), Decimal("0"))
     t = ops.dispatch_totals(lines).first()
     assert (t.slips, t.lines, t.total_qty, t.total_wt) == (2, 3, Decimal("1003.5"), Decimal("6.001"))
+
+
+def test_slip_weight_is_rounded_once(spark):
+    from lotledger.operators.pastes import weight_discrepancy_by_slip
+
+    lines = spark.sql("select 1 as paste_id, 'S' as out_no, 'L' as lot_no, cast(1.5 as decimal(28,9)) as out_qty, "
+                      "cast(0 as decimal(28,9)) as inout_wt")
+    lots = spark.sql("select 'L' as lot_no, cast(0.032333 as decimal(20,6)) as unit_wt")
+    assert str(weight_discrepancy_by_slip(lines, lots).first().ledger_wt) == "0.048"
