@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CHUNK = 1 << 20  # characters handled at a time
+CHUNK = 1 << 18  # characters handled at a time
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _OTHER, _LETTER, _DIGIT, _SPACE = range(4)
 

@@ -123,14 +123,16 @@ def seen_before(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``size``: runs of starts of strings that also start earlier."""
     texts = docs.where("doc_id is not null and octet_length(text) >= " + str(LENGTH)).select(
         F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
-    stretches = _all_stretches(texts)
-    place = F.struct("doc_id", "start")
-    kinds = freeze(stretches.groupBy("part", "own").agg(
-        F.min(F.struct("doc_id", "start", "size")).alias("first"), F.count("*").alias("n")))
+    stretches, place = _all_stretches(texts), F.struct("doc_id", "start")
+    # Most parts occur once, so only the others are kept.
+    repeated = stretches.groupBy("part").agg(F.count("*").alias("n"), F.min("own").alias("low"), F.max("own").alias("high"))
+    repeated = repeated.where("n > 1").select("part", F.expr("low <> high").alias("mixed"))
+    stretches = freeze(stretches.join(repeated, "part"))
+    kinds = stretches.groupBy("part", "own", "mixed").agg(
+        F.min(F.struct("doc_id", "start", "size")).alias("first"), F.count("*").alias("n"))
     again = kinds.where("n > 1").select("part", "own", F.struct("first.doc_id", "first.start").alias("first"))
     copies = stretches.join(again, ["part", "own"]).where(place > F.col("first")).select("doc_id", "start", "size")
-    mixed = kinds.groupBy("part").count().where("count > 1").select("part")
-    edges = kinds.join(mixed, "part").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
+    edges = kinds.where("mixed").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
     strings = freeze(_strings(texts.join(edges, "doc_id")))
     earliest = strings.groupBy("all", "half").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = strings.join(earliest.select("all", "half", "first"), ["all", "half"]).where(place > F.col("first"))

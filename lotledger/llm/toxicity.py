@@ -20,7 +20,7 @@ SIZES = (4, 5)  # characters of an n-gram, word borders included
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 _SCALE = 50.0  # of the average, which is small where few words tell
-_CHUNK = 1 << 20  # characters handled at a time
+_CHUNK = 1 << 18  # characters handled at a time
 
 
 def _chunks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -20,7 +20,7 @@ def plain(texts):
     return out
 
 
-def test_equals_looking_up_every_string(spark, monkeypatch):
+def test_equals_looking_up_every_string(spark):
     r = random.Random(4)
     word = lambda: "".join(r.choice("abcdeé") for _ in range(r.randint(1, 9)))
     text = lambda n: " ".join(word() for _ in range(n))
@@ -29,10 +29,10 @@ def test_equals_looking_up_every_string(spark, monkeypatch):
     for i in range(7, 60):
         texts[i] = text(r.randint(0, 30)) + r.choice(passages)[r.randint(0, 60):r.randint(90, 300)] + text(r.randint(0, 30))
     texts[60], texts[61] = texts[20], texts[20][5:] + "z"
+    long = text(130_000)  # comes in overlapping parts
+    texts[62] = long[:-500] + passages[1] + long[-500:]
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, start int").repartition(5)
     want = plain(texts)
-    for chunk in (repeat_removal.CHUNK, 256):  # the second cuts texts into overlapping parts
-        monkeypatch.setattr(repeat_removal, "CHUNK", chunk)
-        got = {x.doc_id: (bytes(x.kept), x.n_removed, x.n_spans) for x in repeat_removal.remove_seen(docs).collect()}
-        assert got == want
+    got = {x.doc_id: (bytes(x.kept), x.n_removed, x.n_spans) for x in repeat_removal.remove_seen(docs).collect()}
+    assert got == want
     assert repeat_removal.remove_seen(docs.limit(0)).count() == 0
