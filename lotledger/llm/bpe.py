@@ -166,7 +166,7 @@ def with_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     place = docs.columns.index("text")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(COMMON_PIECES)
+        table = PieceTable(1 << max(10, len(known[0]).bit_length()))
         table.add(*known)
         for batch in batches:
             texts = [t or "" for t in batch.column(place).to_pylist()]
