@@ -20,6 +20,7 @@ SIZES = (4, 5)  # characters of an n-gram, word borders included
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 _SCALE = 50.0  # of the average, which is small where few words tell
+_LEAST_STEPS = 300  # of training, however few texts there are
 _CHUNK = 1 << 18  # characters handled at a time
 
 
@@ -119,7 +120,7 @@ def train(texts: list[str | None], labels: list[int], prior: float | None = None
     soft = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     squares = [np.full_like(p, 1e-8) for p in (embed, soft, bias)]
-    for _ in range(epochs):
+    for _ in range(max(epochs, _LEAST_STEPS * batch // len(y))):
         order = random.permutation(len(y))
         for at in range(0, len(y), batch):
             rows = order[at:at + batch]
