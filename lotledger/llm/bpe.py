@@ -26,7 +26,6 @@ from lotledger.llm.pieces import PieceTable, split
 
 _SLOTS = 1 << 18  # of the rank map; four times the ranks or more
 _NONE = (1 << 31) - 1  # the rank of a pair that is no token
-_EDGE = "\u0100"  # stands before and after a piece; no byte, so no pair with it has a rank
 COMMON_PIECES = 1 << 21  # pieces merged once for all; more only cost memory
 LONGEST_COMMON = 64  # bytes
 
@@ -60,41 +59,45 @@ def _rank_map(ranks: dict[bytes, int]) -> Column:
 
 def merged(piece: Column, ranks: dict[bytes, int]) -> Column:
     """The ids of one piece (its bytes as characters): the fold of ranked merges."""
-    return _let(_rank_map(ranks), lambda table: _merged(piece, table))
+    return _let(_rank_map(ranks), lambda table: _let(piece, lambda own: _merged(own, table)))
 
 
 def _merged(piece: Column, table: Column) -> Column:
-    def rank(token: Column) -> Column:
+    """The fold's state is a long for each token: the rank of its pair with the next token, then where it starts.
+
+    So the least number names the leftmost pair of lowest rank. The last number stands for the end of the piece.
+    """
+    def rank(first: Column, end: Column) -> Column:
+        """The rank of the bytes from ``first`` up to ``end``; null if they are no token."""
         def at(code: Column) -> Column:
             one = code.bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
             two = F.shiftright(code, 32).bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
             return F.when(F.get(table["hash"], one) == code, F.get(table["rank"], one)).when(
                 F.get(table["hash"], two) == code, F.get(table["rank"], two))
-        return _let(F.xxhash64(token), at)
+        return _let(F.xxhash64(F.substring(piece, first, end - first)), at)
 
-    def pair(left: Column, right: Column) -> Column:
-        return F.coalesce(rank(F.concat(left, right)), F.lit(_NONE))
+    def start(token: Column) -> Column:
+        return token.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
-    def step(state: Column, _: Column) -> Column:
-        """Join the leftmost pair of lowest rank; only the two pairs around it get new ranks."""
-        parts, pairs = state["parts"], state["pairs"]
+    def token(first: Column, end: Column) -> Column:
+        """The state of the token at ``first`` whose pair ends before ``end`` (null: it has no pair)."""
+        pair = F.when(end.isNotNull(), rank(first, end))
+        return F.shiftleft(F.coalesce(pair, F.lit(_NONE)).cast("long"), 32) + first
 
+    def step(tokens: Column, _: Column) -> Column:
         def join(i: Column) -> Column:
-            return _let(F.concat(F.get(parts, i - 1), F.get(parts, i)), lambda new: F.struct(
-                F.concat(F.slice(parts, 1, i - 1), F.array(new), F.slice(parts, i + 2, F.size(parts))).alias("parts"),
-                F.concat(F.slice(pairs, 1, i - 2), F.array(pair(F.get(parts, i - 2), new), pair(new, F.get(parts, i + 1))),
-                         F.slice(pairs, i + 2, F.size(pairs))).alias("pairs")))
-
-        return _let(F.array_min(pairs), lambda best: F.when(best == _NONE, state).otherwise(
-            _let(F.array_position(pairs, best).cast("int"), join)))
-
-    edge = F.array(F.lit(_EDGE))
-    start = _let(F.concat(edge, F.split(piece, ""), edge), lambda parts: F.struct(
-        parts.alias("parts"),
-        F.zip_with(F.slice(parts, 1, F.size(parts) - 1), F.slice(parts, 2, F.size(parts)), pair).alias("pairs")))
-    folded = F.aggregate(F.sequence(F.lit(1), F.length(piece)), start, step, lambda s: F.transform(
-        F.slice(s["parts"], 2, F.size(s["parts"]) - 2), rank))
-    return _let(rank(piece), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(folded))
+            """Token ``i`` takes in the next one, so its own pair and the one before it change."""
+            changed = F.transform(tokens, lambda t, j: F.when(j == i, token(start(t), start(F.get(tokens, i + 3)))).when(
+                j == i - 1, token(start(t), start(F.get(tokens, i + 2)))).otherwise(t))
+            return F.when(F.get(tokens, i) < (_NONE << 32), F.array_remove(changed, F.get(tokens, i + 1))).otherwise(tokens)
+
+        return _let(F.array_position(tokens, F.array_min(tokens)).cast("int") - 1, join)
+
+    size = F.length(piece)
+    tokens = F.transform(F.sequence(F.lit(1), size + 1), lambda i: token(i, F.when(i < size, i + 2)))
+    folded = F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), tokens, step, lambda done: F.transform(
+        F.slice(done, 1, F.size(done) - 1), lambda t, i: rank(start(t), start(F.get(done, i + 1)))))
+    return _let(rank(F.lit(1), size + 1), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(folded))
 
 
 def _let(value: Column, use) -> Column:
