@@ -137,8 +137,19 @@ def _count_pieces(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(run, "piece string, n long")
 
 
-def _common_pieces(docs: DataFrame, ranks: dict[bytes, int]) -> PieceTable:
-    """The ids of the most frequent pieces, at most ``COMMON_PIECES`` of up to ``LONGEST_COMMON`` bytes each."""
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each piece in its place, so that the strings need not leave the tasks."""
+    for batch in batches:
+        keys = [keys for *_, keys, _ in split(batch.column(0).to_pylist())]
+        keys = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(1)], ["key", "ids"])
+
+
+def _common_pieces(docs: DataFrame, ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent pieces, at most ``COMMON_PIECES`` of up to ``LONGEST_COMMON`` bytes each.
+
+    Returns their hashes, how many ids each has (a byte suffices) and all ids end to end.
+    """
     counts = freeze(_count_pieces(docs).groupBy("piece").agg(F.sum("n").alias("n")).where(
         (F.col("n") > 1) & (F.octet_length("piece") <= LONGEST_COMMON)))
     level, total = 0, 0  # a piece belongs to the level of its count's power of two
@@ -148,14 +159,12 @@ def _common_pieces(docs: DataFrame, ranks: dict[bytes, int]) -> PieceTable:
             level = row.level
             break
     common = counts.where(F.length(F.bin("n")) > level).select("piece").repartition(F.xxhash64("piece"))
-    found = common.select("piece", merged(_as_bytes(F.col("piece")), ranks).alias("ids")).toArrow()
-    table = PieceTable(COMMON_PIECES)
-    names = found.column("piece").to_pylist()
-    if names:
-        keys = np.concatenate([keys for *_, keys, _ in split(names)])
-        ids = found.column("ids").combine_chunks()
-        table.add(keys, np.diff(np.asarray(ids.offsets)).astype(np.int64), np.asarray(ids.flatten()))
-    return table
+    found = common.select("piece", merged(_as_bytes(F.col("piece")), ranks).alias("ids")).mapInArrow(
+        _with_keys, "key long, ids array<int>").toArrow()
+    ids = found.column("ids")
+    sizes = [np.diff(np.asarray(c.offsets)).astype(np.uint8) for c in ids.chunks]
+    return (found.column("key").to_numpy().view(np.uint64), np.concatenate([np.zeros(0, np.uint8), *sizes]),
+            np.concatenate([np.zeros(0, np.int32), *(np.asarray(c.flatten()) for c in ids.chunks)]))
 
 
 def with_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -163,14 +172,13 @@ def with_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     A null text counts as empty and has no ids. Columns of these names are replaced.
     """
-    common = _common_pieces(docs, ranks)
-    known = (common.keys, common.sizes, common.ids)
+    known, sizes, ids = _common_pieces(docs, ranks)
     docs = docs.drop("ids", "packed")
     place = docs.columns.index("text")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(1 << max(10, len(known[0]).bit_length()))
-        table.add(*known)
+        table = PieceTable(1 << max(10, len(known).bit_length()))
+        table.add(known, sizes.astype(np.int64), ids)
         for batch in batches:
             texts = [t or "" for t in batch.column(place).to_pylist()]
             codes, rare = [b""] * len(texts), [[]] * len(texts)
