@@ -204,13 +204,16 @@ def grade_of(steel_type: F.Column) -> F.Column:
 def monthly_dispatch_summary(shipments: DataFrame, lots: DataFrame) -> DataFrame:
     """Per save month and steel grade: lines, lots touched, bundles and tonnes.
 
-    Lines are summed per (month, grade, lot) first; lots touched is then a
-    plain count. The grade is trimmed once per lot.
+    Equal quantities of a lot and month are counted before the join, so a bulk
+    lot's lines stay spread over tasks while weights are still rounded per line.
+    Lots touched is then a plain count. The grade is trimmed once per lot.
     """
-    lines = _weighted_lines(
-        shipments.select("lot_no", F.date_format("out_date", "yyyy-MM").alias("month"), "out_qty"), lots,
-        grade_of(F.col("steel_type")).alias("grade"))
-    per_lot = lines.groupBy("month", "grade", "lot_no").agg(*_totals())
+    counted = shipments.groupBy("lot_no", F.date_format("out_date", "yyyy-MM").alias("month"), "out_qty").agg(
+        F.count(F.lit(1)).alias("n"))
+    lines = _weighted_lines(counted, lots, grade_of(F.col("steel_type")).alias("grade"))
+    per_lot = lines.groupBy("month", "grade", "lot_no").agg(
+        F.sum("n").alias("lines"), F.sum(F.col("out_qty") * F.col("n")).alias("out_qty"),
+        F.sum(F.col("out_wt") * F.col("n")).alias("out_wt"))
     return per_lot.groupBy("month", "grade").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("lots"),
@@ -277,9 +280,8 @@ def approx_out_qty_quantiles_by_grade(shipments: DataFrame, lots: DataFrame, acc
 def overdrawn_lot_lines(shipments: DataFrame, lots: DataFrame) -> DataFrame:
     """Lines (in id order per lot) whose running total passes the lot's received bundles."""
     known = lots.where(F.col("bundle_qty").isNotNull()).select("lot_no", "bundle_qty")
-    lines = shipments.select("lot_no", "id", "out_qty").join(known, "lot_no")
-    run = running_sum(lines, ["lot_no"], ["id"], {"running_out": "out_qty"})
-    return run.where(F.col("running_out") > F.col("bundle_qty")).select(
+    run = running_sum(shipments.select("lot_no", "id", "out_qty"), ["lot_no"], ["id"], {"running_out": "out_qty"})
+    return run.join(known, "lot_no").where(F.col("running_out") > F.col("bundle_qty")).select(
         "lot_no", "id",
         F.col("running_out").cast("decimal(20,1)").alias("running_out"),
         (F.col("running_out") - F.col("bundle_qty")).cast("decimal(21,1)").alias("excess"),

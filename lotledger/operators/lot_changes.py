@@ -82,8 +82,7 @@ def delete_lots(changes: DataFrame, lots: DataFrame, shipments: DataFrame) -> tu
     dels = _action(changes, "delete").select("change_id", "lot_no")
     keys = dels.where(F.col("lot_no").isNotNull()).select("lot_no").distinct()
     existing = lots.select("lot_no").join(keys, "lot_no", "left_semi").distinct().withColumn("_lot", F.lit(True))
-    referenced = shipments.select("lot_no").join(keys, "lot_no", "left_semi").distinct().withColumn(
-        "_ref", F.lit(True))
+    referenced = shipments.select("lot_no").distinct().withColumn("_ref", F.lit(True))
     j = dels.join(existing, "lot_no", "left").join(referenced, "lot_no", "left")
     outcome = (
         F.when(is_blank(F.col("lot_no")), F.lit("blank"))
@@ -101,8 +100,7 @@ def undeletable_lots(changes: DataFrame, lots: DataFrame, shipments: DataFrame)
     reqs = _action(changes, "delete").where(F.col("lot_no").isNotNull()).groupBy("lot_no").agg(
         F.count(F.lit(1)).alias("requests"))
     named = reqs.join(lots.select("lot_no").distinct(), "lot_no", "left_semi")
-    lines = shipments.join(named.select("lot_no"), "lot_no", "left_semi").groupBy("lot_no").agg(
-        F.count(F.lit(1)).alias("line_count"))
+    lines = shipments.groupBy("lot_no").agg(F.count(F.lit(1)).alias("line_count"))
     return named.join(lines, "lot_no").select("lot_no", "line_count", "requests")
 
 
@@ -139,8 +137,7 @@ def rename_lots(
                    .otherwise(F.lit("collision"))),
     )
     moves = judged.where(F.col("outcome") == F.lit("renamed")).select("lot_no", "new_lot_no")
-    counts = shipments.join(moves.select("lot_no"), "lot_no", "left_semi").groupBy("lot_no").agg(
-        F.count(F.lit(1)).alias("_n"))
+    counts = shipments.groupBy("lot_no").agg(F.count(F.lit(1)).alias("_n"))
     outcomes = judged.join(counts, "lot_no", "left").select(
         "change_id", "lot_no", "new_lot_no", "outcome",
         F.when(F.col("outcome") == F.lit("renamed"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0))
@@ -295,8 +292,7 @@ def replay_lot_change_log(
     )
     touched_lots = lots.join(named, "lot_no").select("label", *LOT_NAMES, F.lit(True).alias("_is_lot"),
                                                      F.lit(0).cast("bigint").alias("_lines"))
-    line_counts = shipments.join(named.select("lot_no"), "lot_no", "left_semi").groupBy("lot_no").agg(
-        F.count(F.lit(1)).alias("_lines"))
+    line_counts = shipments.groupBy("lot_no").agg(F.count(F.lit(1)).alias("_lines"))
     line_state = line_counts.join(named, "lot_no").select(
         "label", "lot_no", *[F.lit(None).cast(t).alias(c) for c, t in LOT_COLUMNS if c != "lot_no"],
         F.lit(False).alias("_is_lot"), "_lines",

@@ -121,8 +121,7 @@ def owner_stock_summary(balance: DataFrame) -> DataFrame:
 def unit_weight_gaps(lots: DataFrame, shipments: DataFrame) -> DataFrame:
     """Shipped lots whose unit weight is 0, so their dispatch weights report as zero."""
     gaps = lots.where(F.col("unit_wt") == F.lit(0)).select("lot_no")
-    lines = shipments.select("lot_no", "out_qty", "out_date").join(gaps, "lot_no", "left_semi")
-    return shipped_per_lot(lines).select(
+    return shipped_per_lot(shipments).join(gaps, "lot_no", "left_semi").select(
         "lot_no", "lines", F.col("out_sum").cast("decimal(20,1)").alias("out_qty"), "last_out_date"
     )
 
@@ -135,10 +134,10 @@ def requested_keys(requests: DataFrame) -> DataFrame:
 def available_stock(keys: DataFrame, lots: DataFrame, shipments: DataFrame) -> DataFrame:
     """One stock figure per requested key; 0 for a key the ledger lacks, NULL for unknown quantity.
 
-    Only shipment lines of requested keys are aggregated (a semi join first).
+    Shipment lines are summed per lot before they meet the keys, so a bulk lot's lines stay spread over tasks.
     """
     keys = keys.select("lot_no").distinct()
-    shipped = shipped_per_lot(shipments.select("lot_no", "out_qty", "out_date").join(keys, "lot_no", "left_semi"))
+    shipped = shipped_per_lot(shipments)
     known = lots.select("lot_no", "bundle_qty", F.lit(True).alias("_known"))
     j = keys.join(known, "lot_no", "left").join(shipped.select("lot_no", "out_sum"), "lot_no", "left")
     stock = F.when(
@@ -154,9 +153,7 @@ def available_stock(keys: DataFrame, lots: DataFrame, shipments: DataFrame) -> D
 def stock_for_lots(lots: DataFrame, shipments: DataFrame, keys: DataFrame) -> DataFrame:
     """Stock of the chosen lots ordered by key, numbered from 1; repeated or unknown keys add nothing."""
     keys = keys.select("lot_no").distinct()
-    bal = stock_balance(
-        lots.join(keys, "lot_no", "left_semi"), shipments.join(keys, "lot_no", "left_semi")
-    ).drop("last_in_date")
+    bal = stock_balance(lots.join(keys, "lot_no", "left_semi"), shipments).drop("last_in_date")
     ordered = with_position(bal, [F.col("lot_no").asc()])
     return ordered.select(F.col("pos").cast("int").alias("pos"), *[c for c in BALANCE_COLUMNS if c != "last_in_date"])
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -55,19 +56,29 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
 
 
 def parse_workbook(content: bytes) -> tuple[list[list[str]] | None, str | None]:
-    """The first sheet's rows as text (gaps filled with ''), or ``(None, reason)``."""
+    """The first sheet's rows as text (gaps filled with ''), or ``(None, reason)``.
+
+    A sheet without a data row below its header is ``empty``; any damage makes the file ``unreadable``.
+    """
     if not content:
         return None, "empty"
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        rows = _first_sheet(content)
+    except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, NotImplementedError,
+            RuntimeError, TypeError, ValueError):
+        return None, "unreadable"
+    if len(rows) < 2 or not any(rows[0]) or not any(any(cells) for cells in rows[1:]):
+        return None, "empty"
+    return rows, None
+
+
+def _first_sheet(content: bytes) -> list[list[str]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
-        path = _first_sheet_path(zf)
-        sheet = ElementTree.fromstring(zf.read(path))
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError):
-        return None, "unreadable"
+        sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
     rows: list[list[str]] = []
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
         cells: dict[int, str] = {}
@@ -85,9 +96,7 @@ def parse_workbook(content: bytes) -> tuple[list[list[str]] | None, str | None]:
             cells[col] = value
         width = max(cells) + 1 if cells else 0
         rows.append([cells.get(i, "") for i in range(width)])
-    if not rows or not any(rows[0]):
-        return None, "empty"
-    return rows, None
+    return rows
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,12 +115,16 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "seq", "headers", "cells", "reason"]).astype({"seq": "Int64"})
 
 
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """Grid rows and reject rows of workbooks given as ``path`` (any name) and ``content`` (binary)."""
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return files.select("path", "content").repartition(n, "path").mapInPandas(_parse_files, WORKBOOK_SCHEMA)
+
+
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.xlsx`` file under ``folder`` (extension in any case): grid rows, and reject rows with a reason."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .where(F.lower("path").endswith(".xlsx")).select("path", "content"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return files.repartition(n, "path").mapInPandas(_parse_files, WORKBOOK_SCHEMA)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return parse_workbooks(files.where(F.lower("path").endswith(".xlsx")))
 
 
 def workbook_grid(read: DataFrame) -> DataFrame:

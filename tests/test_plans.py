@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from lotledger.plans import dispatch, stock
+from lotledger.plans import dispatch, lot_changes, requests, stock
 
 
 def _plan(df) -> str:
@@ -25,3 +25,20 @@ def test_stock_balance_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<lot_no:string,out_qty:decimal(10,1),out_date:timestamp_ntz>" in plan
     assert "car_no" not in plan
     assert "partial_sum" in plan
+
+
+def test_shipments_are_summed_before_they_are_shuffled(spark, data_root):
+    """A bulk lot's lines must not meet in one task when the other side is too large to broadcast."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (stock.available_stock, stock.unit_weight_gaps, stock.stock_balance, requests.stock_shortages,
+                    lot_changes.undeletable_lots, dispatch.monthly_dispatch_summary):
+            plan = _plan(job(spark, os.path.join(data_root, "sf0.001"))).splitlines()
+            scans = [i for i, line in enumerate(plan) if "FileScan" in line and "shipments" in line]
+            assert scans, job.__name__
+            for i in scans:
+                above = next(j for j in range(i, -1, -1) if "Exchange" in plan[j])
+                assert any("HashAggregate" in line and "partial_" in line for line in plan[above:i]), job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
