@@ -227,15 +227,25 @@ def preview_dispatch_pastes(lines: DataFrame) -> DataFrame:
                           "out_qty", "inout_wt")
 
 
+def ledger_quantity(quantity: F.Column) -> F.Column:
+    """A quantity as the shipment ledger stores it: rounded half up to tenths, NULL if it is too large."""
+    return F.round(quantity, 1).try_cast("decimal(10,1)")
+
+
 def judge_pastes(sheets: DataFrame, lines: DataFrame, lots: DataFrame, sample_size: int = 50) -> DataFrame:
-    """Per paste, the first reason it is refused (NULL when accepted), with the unknown-lot sample."""
-    has_lines = lines.select("paste_id").distinct().withColumn("_has", F.lit(True))
+    """Per paste, the first reason it is refused (NULL when accepted), with the unknown-lot sample.
+
+    A paste with a quantity too large for the shipment ledger is refused as ``quantity_too_large``.
+    """
+    too_large = F.col("out_qty").isNotNull() & ledger_quantity(F.col("out_qty")).isNull()
+    has_lines = lines.groupBy("paste_id").agg(F.bool_or(too_large).alias("_too_large"))
     summary = unknown_lot_summary(unknown_sheet_lots(lines, lots), sample_size)
     j = sheets.select("paste_id", "missing").join(has_lines, "paste_id", "left").join(summary, "paste_id", "left")
     reason = (
         F.when(F.size("missing") > F.lit(0), F.lit("missing_columns"))
-        .when(F.col("_has").isNull(), F.lit("no_lines"))
+        .when(F.col("_too_large").isNull(), F.lit("no_lines"))
         .when(F.col("unknown_count") > F.lit(0), F.lit("unknown_lots"))
+        .when(F.col("_too_large"), F.lit("quantity_too_large"))
     )
     return j.select("paste_id", reason.alias("reason"), "missing",
                     F.coalesce("unknown_count", F.lit(0)).alias("unknown_count"), "sample")
@@ -265,7 +275,7 @@ def import_dispatch_pastes(
     appended = numbered.select(
         (base.cast("bigint") + F.col("_rank")).alias("id"), "paste_id", "seq", "out_no", "lot_no",
         car.alias("car_no"),
-        F.round(F.col("out_qty"), 1).try_cast("decimal(10,1)").alias("out_qty"),
+        ledger_quantity(F.col("out_qty")).alias("out_qty"),
         F.lit(now).cast("timestamp_ntz").alias("out_date"),
     )
     return appended, rejects

@@ -219,3 +219,18 @@ def test_slip_weight_is_rounded_once(spark):
                       "cast(0 as decimal(28,9)) as inout_wt")
     lots = spark.sql("select 'L' as lot_no, cast(0.032333 as decimal(20,6)) as unit_wt")
     assert str(weight_discrepancy_by_slip(lines, lots).first().ledger_wt) == "0.048"
+
+
+def test_a_quantity_too_large_for_the_ledger_refuses_the_paste(spark):
+    from lotledger.operators import pastes as ops
+
+    # made-up pastes for the test
+    head = "일자\t번호\tLOT / NO\t화주명\t수량\t운송수량\t수불중량(t)\t차량번호\r\n"
+    line = "2026-01-12\t7\tLB\t가나상사\t99\t{}\t3.000\t12가 3456\r\n"
+    pastes = spark.createDataFrame(
+        [(1, head + line.format(2) + line.format("12345678901")), (2, head + line.format("999999999.9"))],
+        "paste_id long, body string").withColumn("pasted_at", F.current_timestamp())
+    lots = spark.createDataFrame([("LB",)], "lot_no string")
+    appended, rejects = ops.import_dispatch_pastes(ops.paste_sheets(pastes), lots, "2026-01-13 00:00:00", 10)
+    assert [(r.paste_id, r.reason) for r in rejects.collect()] == [(1, "quantity_too_large")]
+    assert [(r.id, r.paste_id, r.out_qty) for r in appended.collect()] == [(11, 2, Decimal("999999999.9"))]
