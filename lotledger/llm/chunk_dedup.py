@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents, by content-defined chunks.
 
-A gear rolling hash over the last 12 bytes decides where a text is cut, so equal
+A gear rolling hash over the last 16 bytes decides where a text is cut, so equal
 passages are cut alike wherever they stand: text inserted before a passage moves
 its chunks but does not change them. Chunks are compared by a 128-bit digest. The
 first occurrence of a chunk, by (doc_id, place), always stays; a later one goes if
@@ -17,42 +17,53 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORDS_PER_CHUNK = 6  # mean distance of cuts
-MAX_CHUNK_BYTES = 1024
-_WINDOW = 1 << 12  # the hash keeps 12 bits, so it forgets a byte after 12 more
-_GEAR = np.random.default_rng(7).integers(0, _WINDOW, 256).astype(np.uint16)
+WINDOW_BYTES = 72  # every stretch as long as this is cut, on average twice
+MAX_CHUNK_BYTES = 2 * WINDOW_BYTES
+_BYTES = np.arange(256)
+_GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
+_NO_SPACE = np.where((_BYTES == 32) | (_BYTES == 10), 0, 1 << 30).astype(np.uint32)
+_INSIDE = np.where(_BYTES & 0xC0 == 0x80, 1 << 31, 0).astype(np.uint32)
 
 
-def cut_points(data: bytes, words_per_chunk: int = WORDS_PER_CHUNK) -> np.ndarray:
+def _over_windows(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) of each ``WINDOW_BYTES`` neighbouring values."""
+    width = 1
+    while 2 * width <= WINDOW_BYTES:
+        values, width = pick(values[:-width], values[width:]), 2 * width
+    rest = WINDOW_BYTES - width
+    return pick(values[:len(values) - rest], values[rest:])
+
+
+def cut_points(data: bytes) -> np.ndarray:
     """Ends of the chunks of ``data`` (UTF-8), the last one being its length; none for no data.
 
-    Cuts fall after a space or line feed where the hash is low, and now and
-    then at any other character, so that text without spaces is cut too. A
-    chunk that finds no cut ends after ``MAX_CHUNK_BYTES``.
+    Every window of ``WINDOW_BYTES`` is cut where the hash is lowest: after a
+    space or line feed if it has one, else after any character. So a passage is
+    cut alike from its first full window to its last.
     """
     raw = np.frombuffer(data, np.uint8)
-    if not len(raw):
-        return np.zeros(0, np.int64)
-    sums, width = {1: _GEAR[raw]}, 1
-    while width < 8:
-        sums[2 * width] = sums[width].copy()
-        sums[2 * width][width:] += sums[width][:-width] << width
+    if len(raw) < WINDOW_BYTES:
+        return np.array([len(raw)] if len(raw) else [], np.int64)
+    rank, width = _GEAR[raw], 1
+    while width < 16:
+        rank[width:] += rank[:-width] << np.uint32(2 * width)
         width *= 2
-    rolled = sums[8]
-    rolled[8:] += sums[4][:-8] << 8
-    rolled &= _WINDOW - 1
-    space = (raw == 32) | (raw == 10)
-    inside = np.r_[(raw[1:] & 0xC0) == 0x80, False]
-    cuts = np.flatnonzero((space & (rolled < _WINDOW // words_per_chunk)) | (~inside & (rolled < _WINDOW // 512))) + 1
-    cuts = np.unique(np.r_[0, cuts, len(raw)])
-    gaps = (np.diff(cuts) - 1) // MAX_CHUNK_BYTES
-    if gaps.any():
-        step = np.arange(int(gaps.sum())) - np.repeat(np.cumsum(gaps) - gaps, gaps) + 1
-        extra = np.repeat(cuts[:-1], gaps) + step * MAX_CHUNK_BYTES
-        for _ in range(3):
-            extra = extra + inside[extra - 1]
-        cuts = np.unique(np.r_[cuts, extra])
-    return cuts[1:]
+    rank >>= np.uint32(2)
+    rank |= _NO_SPACE[raw]
+    rank[:-1] |= _INSIDE[raw[1:]]
+    lowest = np.zeros(len(raw) + WINDOW_BYTES - 1, np.uint32)
+    lowest[WINDOW_BYTES - 1:len(raw)] = _over_windows(rank, np.minimum)
+    cuts = np.flatnonzero(_over_windows(lowest, np.maximum) == rank)
+    alone = np.ones(len(cuts), bool)
+    alone[1:] = (np.diff(cuts) >= WINDOW_BYTES) | (rank[cuts[1:]] != rank[cuts[:-1]])
+    if not alone.all():
+        # Text that repeats a few bytes over and over ties at each turn: it is cut every so many turns.
+        heads, run = np.flatnonzero(alone), np.cumsum(alone) - 1
+        turn = cuts[np.minimum(heads + 1, len(cuts) - 1)] - cuts[heads]
+        every = -(-WINDOW_BYTES // (2 * np.maximum(turn, 1)))
+        cuts = cuts[(np.arange(len(cuts)) - heads[run]) % every[run] == 0]
+    ends = cuts + 1
+    return ends if ends[-1] == len(raw) else np.append(ends, len(raw))
 
 
 def _chunk_rows(docs: DataFrame) -> DataFrame:

@@ -52,3 +52,23 @@ def test_repeated_passages_go_and_clean_text_stays(spark):
     for r in got:
         assert len((r.text or "").encode()) + r.removed_bytes == len((texts.get(r.doc_id, passage) or "").encode())
     assert chunk_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_every_passage_of_51_words_or_more_goes(spark):
+    texts = []
+    for i in range(400):
+        passage = words(1000 + i, 51 + i % 10)
+        texts += [f"{words(5000 + i, 30)} {passage} {words(6000 + i, 30)}", f"{words(7000 + i, 30)} {passage} {words(8000 + i, 30)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in chunk_dedup.remove_repeats(docs).collect()}
+    assert [i for i in range(0, 800, 2) if got[i].text != texts[i]] == []
+    assert [i for i in range(1, 800, 2) if got[i].removed_spans != 1] == []
+    for i in range(1, 800, 2):
+        assert got[i].text.startswith(words(7000 + i // 2, 30)) and got[i].text.endswith(words(8000 + i // 2, 30))
+
+
+def test_a_word_said_over_and_over_is_a_repeat_wherever_it_starts(spark):
+    docs = spark.createDataFrame([(1, "so " * 200), (2, words(1, 30) + " so" * 90 + " " + words(2, 30))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in chunk_dedup.remove_repeats(docs).collect()}
+    assert 0 < got[1].count("so ") < 40 and got[2].count(" so") < 40
+    assert got[2].startswith(words(1, 30)) and got[2].endswith(words(2, 30))
