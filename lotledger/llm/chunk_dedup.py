@@ -9,6 +9,7 @@ it belongs to a run of repeated chunks long enough not to be a chance phrase.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 WINDOW_BYTES = 72  # every stretch as long as this is cut, on average twice
 MAX_CHUNK_BYTES = 2 * WINDOW_BYTES
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff]")
 _BYTES = np.arange(256)
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 _NO_SPACE = np.where((_BYTES == 32) | (_BYTES == 10), 0, 1 << 30).astype(np.uint32)
@@ -89,7 +91,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, ``removed_bytes`` and ``removed_spans`` (long) added.
 
     A run of chunks that all occur earlier goes if it holds ``min_words`` words
-    or more. Other columns stay as they are. A null text stays null and an
+    or more, as :func:`count_words` has them. Other columns stay as they are. A null text stays null and an
     empty one empty. Rows of one ``doc_id`` count as one document; rows without
     a ``doc_id`` neither lose text nor cause others to.
     """
@@ -124,6 +126,16 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     return found.mapInArrow(run, schema)
 
 
+def count_words(text: str) -> int:
+    """Words of ``text``, also where no spaces part them.
+
+    Two characters of a script written without spaces (such as Chinese, Japanese
+    or Thai) count as a word, and so do twelve of any other unbroken text.
+    """
+    rest, unspaced = _UNSPACED.subn(" ", text)
+    return max(len(rest.split()), (len(rest) - unspaced) // 12) + unspaced // 2
+
+
 def _cut_out(text: str, places: np.ndarray, min_words: int) -> tuple[str, int, int]:
     data = text.encode("utf-8", "surrogatepass")
     ends = np.r_[0, cut_points(data)]
@@ -132,7 +144,7 @@ def _cut_out(text: str, places: np.ndarray, min_words: int) -> tuple[str, int, i
     tails = np.r_[heads[1:], len(places)] - 1
     kept, at, size, count = [], 0, 0, 0
     for start, end in zip(ends[places[heads]].tolist(), ends[places[tails] + 1].tolist()):
-        if len(data[start:end].split()) >= min_words:
+        if count_words(data[start:end].decode("utf-8", "surrogatepass")) >= min_words:
             kept.append(data[at:start])
             at, size, count = end, size + end - start, count + 1
     kept.append(data[at:])

@@ -72,3 +72,32 @@ def test_a_word_said_over_and_over_is_a_repeat_wherever_it_starts(spark):
     got = {r.doc_id: r.text for r in chunk_dedup.remove_repeats(docs).collect()}
     assert 0 < got[1].count("so ") < 40 and got[2].count(" so") < 40
     assert got[2].startswith(words(1, 30)) and got[2].endswith(words(2, 30))
+
+
+def test_passages_without_spaces_go_too(spark):
+    # Random characters of each script, made up for the test.
+    scripts = {"Chinese": (0x4E00, 0x9FA5), "Japanese": (0x3041, 0x3096), "Thai": (0x0E01, 0x0E2E)}
+    r, texts, passages = random.Random(5), [], []
+    for low, high in scripts.values():
+        def some(n):
+            return "".join(chr(r.randint(low, high)) for _ in range(n))
+        for _ in range(60):
+            passage, phrase = some(100), some(15)
+            texts += [some(80) + passage + some(80) + phrase, some(80) + passage + some(80), some(80) + phrase + some(80)]
+            passages += [passage]
+        texts += [some(70)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [row.text for row in chunk_dedup.remove_repeats(docs).orderBy("doc_id").collect()]
+    for k in range(3):
+        at = k * 182
+        for i in range(60):
+            first, later, other = range(at + 3 * i, at + 3 * i + 3)
+            assert got[first] == texts[first] and got[other] == texts[other]
+            assert passages[60 * k + i][30:70] not in got[later]
+            assert got[later].startswith(texts[later][:80]) and got[later].endswith(texts[later][-80:])
+        assert got[at + 180] == texts[at + 180] and got[at + 181] == ""
+
+
+def test_words_are_counted_with_and_without_spaces():
+    for text, n in (("", 0), ("two words", 2), ("漢字漢字", 2), ("漢字 and words", 3), ("x" * 240, 20), ("Straßenbahnhaltestelle", 1)):
+        assert chunk_dedup.count_words(text) == n
