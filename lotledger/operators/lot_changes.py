@@ -11,7 +11,9 @@ one pandas call replays many small components in turn.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import Decimal
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -185,45 +187,43 @@ STATE_SCHEMA = ", ".join(f"{c} {'string' if c in _TEXT_OUT else t}" for c, t in
 REPLAY_SCHEMA = "kind string, change_id long, outcome string, new_lot_no string, " + STATE_SCHEMA
 
 
-def _replay_bucket(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    """Replay every component that hashed into one bucket, each on its own, in plain Python."""
-    by_label: dict = {}
-    for r in state.to_dict("records"):
-        by_label.setdefault(r["label"], ([], []))[1].append(r)
-    for c in changes.to_dict("records"):
-        by_label.setdefault(c["label"], ([], []))[0].append(c)
-    now = changes["_now"].iloc[0] if len(changes) else None
-    rows: list[dict] = []
-    for ch, st in by_label.values():
-        rows.extend(_replay_component(ch, st, now))
+_ROWS_OUT = 10_000
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replay rows sorted by component, state before changes; only the current component's state stays in memory."""
+    records = (r for pdf in batches for r in pdf.to_dict("records"))
+    rows = (row for _, part in groupby(records, lambda r: r["label"]) for row in _replay_component(part))
     cols = ["kind", "change_id", "outcome", "new_lot_no", *LOT_NAMES]
-    out = pd.DataFrame(rows, columns=cols)
-    for c in cols:
-        if c in ("change_id", "date_at"):
-            continue
-        out[c] = pd.Series([None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
-                            for v in out[c]], dtype=object, index=out.index)
-    out["change_id"] = out["change_id"].astype("Int64")
-    out["date_at"] = pd.to_datetime(out["date_at"])
-    return out
+    while some := list(islice(rows, _ROWS_OUT)):
+        out = pd.DataFrame(some, columns=cols)
+        for c in cols:
+            if c in ("change_id", "date_at"):
+                continue
+            out[c] = pd.Series([None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
+                                for v in out[c]], dtype=object, index=out.index)
+        out["change_id"] = out["change_id"].astype("Int64")
+        out["date_at"] = pd.to_datetime(out["date_at"])
+        yield out
 
 
 def _blank(v) -> bool:
     return v is None or (isinstance(v, float) and pd.isna(v)) or str(v).strip() == ""
 
 
-def _replay_component(changes: list[dict], state: list[dict], now) -> list[dict]:
-    """Apply one component's changes in order to its lots and shipment key counts; return output rows."""
-    lots = {}
+def _replay_component(rows: Iterator[dict]) -> Iterator[dict]:
+    """Apply one component's changes in order to its lots and shipment key counts, which come first; yield output rows."""
+    lots: dict = {}
     lines: dict = {}
-    for r in state:
-        if r["_is_lot"]:
-            lots[r["lot_no"]] = {c: r[c] for c in LOT_NAMES}
-        if r["_lines"]:
-            lines[r["lot_no"]] = lines.get(r["lot_no"], 0) + int(r["_lines"])
-    where = {k: k for k in lines}  # original key of shipment lines -> key they carry now
-    out = []
-    for c in sorted(changes, key=lambda c: (c["changed_at"], c["change_id"])):
+    where: dict = {}  # original key of shipment lines -> key they carry now
+    for c in rows:
+        if not c["_is_change"]:
+            if c["_is_lot"]:
+                lots[c["lot_no"]] = {x: c[x] for x in LOT_NAMES}
+            if c["_lines"]:
+                lines[c["lot_no"]] = lines.get(c["lot_no"], 0) + int(c["_lines"])
+                where[c["lot_no"]] = c["lot_no"]
+            continue
         a, k = c["action"], c["lot_no"]
         if a == "insert":
             if k is not None and k in lots:
@@ -232,7 +232,7 @@ def _replay_component(changes: list[dict], state: list[dict], now) -> list[dict]
                 res = "null_required"
             else:
                 row = {x: c[x] for x in ATTRIBUTES}
-                row.update(lot_no=k, unit_wt=c["unit_wt"] if c["unit_wt"] is not None else Decimal(0), date_at=now)
+                row.update(lot_no=k, unit_wt=c["unit_wt"] if c["unit_wt"] is not None else Decimal(0), date_at=c["_now"])
                 lots[k] = row
                 res = "inserted"
         elif a == "update":
@@ -268,11 +268,12 @@ def _replay_component(changes: list[dict], state: list[dict], now) -> list[dict]
                 res = "renamed"
         else:
             res = "ignored"
-        out.append({"kind": "outcome", "change_id": c["change_id"], "outcome": res})
-    out.extend(dict({"kind": "lot", "change_id": None, "outcome": None, "new_lot_no": None}, **r)
-               for r in lots.values())
-    out.extend({"kind": "move", "lot_no": orig, "new_lot_no": cur} for orig, cur in where.items() if orig != cur)
-    return out
+        yield {"kind": "outcome", "change_id": c["change_id"], "outcome": res}
+    for r in lots.values():
+        yield dict({"kind": "lot", "change_id": None, "outcome": None, "new_lot_no": None}, **r)
+    for orig, cur in where.items():
+        if orig != cur:
+            yield {"kind": "move", "lot_no": orig, "new_lot_no": cur}
 
 
 def replay_lot_change_log(
@@ -282,13 +283,19 @@ def replay_lot_change_log(
 
     Returns ``(final_lots, final_shipments, outcomes)``. Lots whose keys the
     log never names pass through untouched; the rest are replayed per rename
-    component. Shipment lines follow their lot through renames.
+    component, as a sorted stream. Changes without a lot meet no state, so their
+    outcome follows from the action. Shipment lines follow their lot through renames.
     """
     labels = key_components(changes)
     named = labels.select(F.col("k").alias("lot_no"), "label")
-    ch = changes.join(named, "lot_no", "left").withColumn("label", F.coalesce(F.col("label"), F.lit(""))).select(
+    ch = changes.join(named, "lot_no").select(
         "label", "change_id", "changed_at", "action", "lot_no", "new_lot_no", *ATTRIBUTES, "unit_wt",
-        F.lit(now).cast("timestamp_ntz").alias("_now"),
+        F.lit(True).alias("_is_change"), F.lit(False).alias("_is_lot"), F.lit(0).cast("bigint").alias("_lines"),
+    )
+    action = F.col("action")
+    without_lot = changes.where(F.col("lot_no").isNull()).select(
+        "change_id", F.when(action == F.lit("insert"), F.lit("null_required")).when(action == F.lit("delete"), F.lit("blank"))
+        .when(action.isin("update", "rename"), F.lit("unknown")).otherwise(F.lit("ignored")).alias("outcome"),
     )
     touched_lots = lots.join(named, "lot_no").select("label", *LOT_NAMES, F.lit(True).alias("_is_lot"),
                                                      F.lit(0).cast("bigint").alias("_lines"))
@@ -297,19 +304,18 @@ def replay_lot_change_log(
         "label", "lot_no", *[F.lit(None).cast(t).alias(c) for c, t in LOT_COLUMNS if c != "lot_no"],
         F.lit(False).alias("_is_lot"), "_lines",
     )
-    state = touched_lots.unionByName(line_state)
-    buckets = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    bucket = F.pmod(F.xxhash64("label"), F.lit(buckets))
+    state = touched_lots.unionByName(line_state).withColumns(
+        {"_is_change": F.lit(False), "change_id": F.lit(0).cast("bigint")})
     replayed = (
-        ch.withColumn("_bucket", bucket).groupBy("_bucket")
-        .cogroup(state.withColumn("_bucket", bucket).groupBy("_bucket"))
-        .applyInPandas(_replay_bucket, REPLAY_SCHEMA)
+        ch.unionByName(state, allowMissingColumns=True).withColumn("_now", F.lit(now).cast("timestamp_ntz"))
+        .repartition("label").sortWithinPartitions("label", "_is_change", "changed_at", "change_id")
+        .mapInPandas(_replay, REPLAY_SCHEMA)
     )
     replayed = freeze(replayed.select(
         *[F.col(c).cast(_TEXT_OUT[c]).alias(c) if c in _TEXT_OUT else F.col(c) for c in replayed.columns]))
     untouched = lots.join(named, "lot_no", "left_anti")
     final = replayed.where(F.col("kind") == F.lit("lot")).select(*LOT_NAMES).unionByName(untouched.select(*LOT_NAMES))
-    outcomes = replayed.where(F.col("kind") == F.lit("outcome")).select("change_id", "outcome")
+    outcomes = replayed.where(F.col("kind") == F.lit("outcome")).select("change_id", "outcome").unionByName(without_lot)
     moves = replayed.where(F.col("kind") == F.lit("move")).select("lot_no", F.col("new_lot_no").alias("_to"))
     final_ship = shipments.join(moves, "lot_no", "left").withColumn(
         "lot_no", F.coalesce(F.col("_to"), F.col("lot_no"))).select(*shipments.columns)

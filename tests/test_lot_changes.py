@@ -163,3 +163,22 @@ def test_a_long_rename_chain_is_one_component(spark):
     changes = spark.createDataFrame(rows, "action string, lot_no string, new_lot_no string").repartition(4)
     got = {r.k: r.label for r in key_components(changes).collect()}
     assert got == {**{f"K{i:03}": "K000" for i in range(201)}, "Z": "Z"}
+
+
+def test_a_long_history_is_replayed_batch_by_batch():
+    from lotledger.operators import lot_changes as ops
+
+    read = []
+
+    def batches():
+        for n in range(4):
+            read.append(n)
+            yield pd.DataFrame([{
+                **dict.fromkeys(ops.LOT_NAMES), "label": "a", "lot_no": "a", "new_lot_no": None, "_is_change": n + i > 0,
+                "_is_lot": n + i == 0, "_lines": 0, "change_id": n * 6000 + i, "action": "update", "_now": None,
+            } for i in range(6000)])
+
+    out = ops._replay(batches())
+    assert set(next(out)["outcome"]) == {"updated"} and read == [0, 1]
+    rest = pd.concat(list(out))
+    assert list(rest["kind"]).count("lot") == 1 and len(rest) == 4 * 6000 - 10_000
