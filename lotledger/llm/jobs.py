@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import bpe, chunk_dedup, embedding_dedup, mixing, quality, repeat_removal, simhash, token_files, toxicity, warc
+from lotledger.llm import (bpe, chunk_dedup, embedding_dedup, mixing, quality, quality_model, repeat_removal, resampling, simhash,
+                           token_files, toxicity, warc)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -46,6 +47,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt without the fifth of the labels that is held out for measuring."""
+    docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_model.fit(docs, labels.where(~held_out))
+    return quality_model.with_scores(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def drawn_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight against the benchmark's texts and its rank among the twentieth that is drawn."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    scored = resampling.with_scores(docs, _read(spark, folder, "benchmark")).drop("text")
+    return resampling.draw(scored, percent=5, min_words=20).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Every document's token ids and the bytes they decode to, as digests; ``ranks`` is a rank file."""
     table = bpe.read_ranks(spark, ranks or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
