@@ -116,7 +116,7 @@ def _search(rows: DataFrame, anchors: DataFrame, same_label: bool, most: int) ->
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["anchor", "number", "id", "score"])
 
-    found = dealt.unionByName(copies).repartition(tiles, "tile").sortWithinPartitions("tile", "is_anchor", "id", "label", "vector").mapInArrow(
+    found = dealt.unionByName(copies).repartitionById(tiles, F.col("tile").cast("int")).sortWithinPartitions("tile", "is_anchor", "id", "label", "vector").mapInArrow(
         run, "anchor long, number long, id long, score long")
     # A window has no more rows here than ``most`` for each tile.
     order = Window.partitionBy("anchor", "number").orderBy(F.desc("score"), "id")
