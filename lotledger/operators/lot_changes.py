@@ -37,20 +37,19 @@ def insert_lots(changes: DataFrame, lots: DataFrame, now: str) -> tuple[DataFram
     """Add lots from insert requests; returns ``(added, rejects)``.
 
     A request is a ``duplicate`` when its key already exists or an earlier
-    insert request named it, and ``null_required`` when the key is blank or a
-    required attribute is NULL. Keys compare exactly, as typed.
+    request added it, and ``null_required`` when the key is blank or a required
+    attribute is NULL; such a request does not block its key for later complete
+    ones. Keys compare exactly, as typed.
     """
-    ins = _action(changes, "insert")
-    firsts = ins.where(F.col("lot_no").isNotNull()).groupBy("lot_no").agg(
-        F.min(F.struct(*ORDER)).alias("_first")
-    )
-    existing = lots.select("lot_no").distinct().withColumn("_exists", F.lit(True))
-    j = ins.join(firsts, "lot_no", "left").join(existing, "lot_no", "left")
-    dup = F.col("_exists").isNotNull() | (F.struct(*ORDER) > F.col("_first"))
     missing = is_blank(F.col("lot_no"))
     for c in REQUIRED_ON_INSERT:
         missing = missing | F.col(c).isNull()
-    reason = F.when(F.coalesce(dup, F.lit(False)), F.lit("duplicate")).when(missing, F.lit("null_required"))
+    ins = _action(changes, "insert").withColumn("_missing", missing)
+    firsts = ins.where(~F.col("_missing")).groupBy("lot_no").agg(F.min(F.struct(*ORDER)).alias("_first"))
+    existing = lots.select("lot_no").distinct().withColumn("_exists", F.lit(True))
+    j = ins.join(firsts, "lot_no", "left").join(existing, "lot_no", "left")
+    dup = F.col("_exists").isNotNull() | (F.struct(*ORDER) > F.col("_first"))
+    reason = F.when(F.coalesce(dup, F.lit(False)), F.lit("duplicate")).when(F.col("_missing"), F.lit("null_required"))
     judged = j.withColumn("reason", reason)
     rejects = judged.where(F.col("reason").isNotNull()).select("change_id", "reason")
     added = judged.where(F.col("reason").isNull()).select(

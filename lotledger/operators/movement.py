@@ -75,3 +75,31 @@ def vehicle_turnaround(shipments: DataFrame) -> DataFrame:
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
+
+
+def owner_storage_days(lots: DataFrame, shipments: DataFrame, until: dt.date) -> DataFrame:
+    """Per owner and month up to ``until``, the bundle-days and tonne-days that its lots lay in the warehouse.
+
+    A lot counts from its day of receipt with its stock at the end of each day, never below 0. Lines are summed per lot and
+    day; the stock then stands still until the lot's next such day, and that gap is cut at the ends of months, so there
+    is no row per day. ``unweighed_days`` are the bundle-days of lots without a unit weight.
+    """
+    end = F.date_add(F.lit(until), 1)
+    kept = lots.where(F.col("bundle_qty").isNotNull() & (F.col("date_at") < end.cast("timestamp_ntz"))).select(
+        "lot_no", utrim("owner_name").alias("owner_name"), "bundle_qty", "unit_wt", F.to_date("date_at").alias("received"))
+    daily = shipments.where(F.col("out_date") < end.cast("timestamp_ntz")).groupBy("lot_no", F.to_date("out_date").alias("day")).agg(
+        F.sum("out_qty").alias("shipped"))
+    # What left before the receipt counts from then on.
+    steps = kept.join(daily, "lot_no").withColumn("day", F.greatest("received", "day"))
+    steps = steps.unionByName(kept.withColumns({"day": F.col("received"), "shipped": F.lit(0).cast("decimal(20,1)")}))
+    steps = steps.groupBy(*kept.columns, "day").agg(F.sum("shipped").alias("shipped"))
+    w = Window.partitionBy("lot_no").orderBy("day")  # a row per day at most
+    stock = F.col("bundle_qty") - F.coalesce(F.sum("shipped").over(w), F.lit(0))
+    gaps = steps.withColumns({"stock": stock, "next": F.coalesce(F.lead("day").over(w), end)}).where("stock > 0")
+    months = gaps.withColumn("month", F.explode(F.sequence(F.trunc("day", "month"), F.trunc(F.date_sub("next", 1), "month"), F.expr("interval 1 month"))))
+    days = F.datediff(F.least("next", F.add_months("month", 1)), F.greatest("day", "month"))
+    spent = months.withColumn("days", (F.col("stock") * days).try_cast("decimal(17,1)"))
+    return spent.groupBy("owner_name", F.date_format("month", "yyyy-MM").alias("month")).agg(
+        F.sum("days").cast("decimal(38,1)").alias("bundle_days"),
+        F.round(F.sum(F.col("days") * F.col("unit_wt")), 3).cast("decimal(38,3)").alias("tonne_days"),
+        F.sum(F.when(F.col("unit_wt") == 0, F.col("days")).otherwise(0)).cast("decimal(38,1)").alias("unweighed_days"))

@@ -11,6 +11,7 @@ from ..sources.tables import read_lots, read_shipments
 from .sqltext import strip_ws, trim_ws
 
 AGING_DAY = "2025-06-30"
+STORAGE_UNTIL = "2025-12-31"
 
 LOT_AGING_SQL = f"""
 WITH b AS (
@@ -66,3 +67,8 @@ def owner_monthly_movement(spark: SparkSession, base: str) -> DataFrame:
 def vehicle_turnaround(spark: SparkSession, base: str) -> DataFrame:
     """Per vehicle: loading days, slips and gaps between loading days."""
     return ops.vehicle_turnaround(read_shipments(spark, base))
+
+
+def owner_storage_days(spark: SparkSession, base: str, until: str = STORAGE_UNTIL) -> DataFrame:
+    """Per owner and month: bundle-days and tonne-days in the warehouse up to ``until``."""
+    return ops.owner_storage_days(read_lots(spark, base), read_shipments(spark, base), dt.date.fromisoformat(until))

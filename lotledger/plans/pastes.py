@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import pastes as ops
+from ..operators import sheet_checks
 from ..sources.sheets import split_dispatch_pastes as split_pastes
 from ..sources.tables import read_lots, read_shipments, read_table
 
@@ -93,3 +94,20 @@ def import_dispatch_pastes_with_rejects(
 def import_dispatch_pastes(spark: SparkSession, base: str) -> DataFrame:
     """Lines appended to the shipment ledger by importing every paste."""
     return import_dispatch_pastes_with_rejects(spark, base)[0]
+
+
+def suggest_lots_for_unknown(spark: SparkSession, base: str) -> DataFrame:
+    """For each unknown lot of a pasted sheet, the known lots one typing error or less away."""
+    return sheet_checks.suggest_lots(_lines(spark, base), read_lots(spark, base))
+
+
+def reconcile_sheets_with_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Pasted sheets against the shipment ledger, slip by slip and lot by lot."""
+    pastes = sheet_checks.first_of_equal_pastes(read_table(spark, base, "dispatch_pastes"))
+    lines = ops.normalize_dispatch_rows(ops.paste_sheets(pastes))
+    return sheet_checks.reconcile_with_ledger(lines, read_shipments(spark, base))
+
+
+def mismatched_sheet_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Pasted lines whose owner, size or mill contradicts their lot."""
+    return sheet_checks.mismatched_lines(_lines(spark, base), read_lots(spark, base))

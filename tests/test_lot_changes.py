@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 
+from lotledger.operators import lot_changes as ops
 from lotledger.plans import lot_changes as plans
+from lotledger.sources.tables import LOT_COLUMNS, conform
 
 FOLDERS = ["sf0.001", "odd"]
 ATTRS = ["vessel_name", "owner_name", "cargo_no", "bl_no", "maker", "cargo_type", "steel_type", "size",
@@ -41,17 +44,15 @@ def test_single_actions(spark, data_root, folder):
         lines[k] = lines.get(k, 0) + 1
     changes = _ordered(base)
     # inserts
-    seen, added, rejects = set(), set(), set()
+    added, rejects = set(), set()
     for c in (c for c in changes if c["action"] == "insert"):
         k = c["lot_no"]
-        if k is not None and (k in lots or k in seen):
+        if k is not None and (k in lots or k in added):
             rejects.add((c["change_id"], "duplicate"))
         elif _blank(k) or any(c[x] is None for x in ["vessel_name", "owner_name", "bl_no", "maker"]):
             rejects.add((c["change_id"], "null_required"))
         else:
             added.add(k)
-        if k is not None:
-            seen.add(k)
     got_added, got_rejects = plans.insert_lots_with_rejects(spark, base)
     assert {r.lot_no for r in got_added.collect()} == added
     assert {tuple(r) for r in got_rejects.collect()} == rejects
@@ -182,3 +183,16 @@ def test_a_long_history_is_replayed_batch_by_batch():
     assert set(next(out)["outcome"]) == {"updated"} and read == [0, 1]
     rest = pd.concat(list(out))
     assert list(rest["kind"]).count("lot") == 1 and len(rest) == 4 * 6000 - 10_000
+
+
+def test_a_refused_insert_does_not_block_its_key(spark):
+    at = datetime(2025, 1, 1)
+    rows = [(i, at + timedelta(days=i), "insert", key, "V", owner, "B", "M") for i, (key, owner) in enumerate(
+        [("K", None), ("K", "O"), ("K", "P"), ("old", "O"), (" ", "O")])]
+    changes = spark.createDataFrame(rows, "change_id long, changed_at timestamp_ntz, action string, lot_no string, vessel_name string, "
+                                          "owner_name string, bl_no string, maker string")
+    changes = conform(changes, [("change_id", "bigint"), ("changed_at", "timestamp_ntz"), ("action", "string"), *LOT_COLUMNS])
+    lots = spark.createDataFrame([("old",)], "lot_no string")
+    added, rejects = ops.insert_lots(changes, lots, "2026-01-01 00:00:00")
+    assert [(r.lot_no, r.owner_name) for r in added.collect()] == [("K", "O")]
+    assert {tuple(r) for r in rejects.collect()} == {(0, "null_required"), (2, "duplicate"), (3, "duplicate"), (4, "null_required")}
