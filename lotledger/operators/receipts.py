@@ -186,7 +186,7 @@ def latest_receipts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("lot_no").agg(F.max_by(payload, order).alias("w")).select("lot_no", "w.*")
 
 
-def upsert_lots(lots: DataFrame, winners: DataFrame, now: str) -> DataFrame:
+def upsert_lots(lots: DataFrame, winners: DataFrame, now: str | None) -> DataFrame:
     """The lot ledger after applying the winning receipt rows.
 
     Existing keys take the ten attributes (keeping ``date_at``, and

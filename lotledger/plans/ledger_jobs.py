@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import imports as import_ops
 from ..operators import lot_changes as change_ops
 from ..operators import pastes as paste_ops
 from ..sources import sinks
 from ..sources.tables import LOT_NAMES, SHIPMENT_NAMES, read_lots, read_shipments, read_table
+from .pastes import last_shipment_id
+from .shipment_log import replay_shipment_log_with_outcomes
 
 NOW = "2026-01-01 00:00:00"
 
@@ -105,6 +108,25 @@ def _write_shipments(df: DataFrame, store: str) -> int:
     return sinks.write_new_version(df.select(*SHIPMENT_NAMES), _shipments_root(store))[1]
 
 
+def _applied(spark: SparkSession, store: str, name: str, key: str, requests: DataFrame) -> DataFrame:
+    """``requests`` without those that a committed ledger version already answers."""
+    written = {n for n, _ in sinks.committed_children(spark, _shipments_root(store), "v=")}
+    runs = [p for n, p in sinks.committed_children(spark, f"{store}/answered/{name}", "v=") if n in written]
+    return requests.join(spark.read.parquet(*runs).select(key).distinct(), key, "left_anti") if runs else requests
+
+
+def _write_answered(ledger: DataFrame, answered: DataFrame, store: str, name: str) -> int:
+    """Write the next shipment-ledger version and which requests it answers; returns the number of lines.
+
+    The keys come first and only count once the ledger version of the same number is committed, so a stop in between
+    neither loses a request nor applies it twice.
+    """
+    spark, root, keys = ledger.sparkSession, _shipments_root(store), f"{store}/answered/{name}"
+    number = max(int(sinks.next_child(spark, folder, "v=").rsplit("=", 1)[1]) for folder in (root, keys))
+    sinks.write_counted(answered, f"{keys}/v={number}")
+    return sinks.write_counted(ledger.select(*SHIPMENT_NAMES), f"{root}/v={number}")
+
+
 def insert_lots_job(spark: SparkSession, base: str, store: str, now: str = NOW) -> dict:
     """Apply insert requests: the lot ledger as old plus added lots, and a reject table."""
     lots = current_lots(spark, base, store)
@@ -153,19 +175,55 @@ def upsert_receipts_job(spark: SparkSession, base: str, store: str, now: str = N
 
 def post_request_batches_job(spark: SparkSession, base: str, store: str, now: str = NOW,
                              cumulative: bool = False) -> dict:
-    """Post request batches; write the shipment ledger as old plus appended lines, and the rejects."""
+    """Post the request batches not yet answered; write the shipment ledger as old plus appended lines, and the rejects."""
     from ..operators import requests as request_ops
 
     ships = current_shipments(spark, base, store)
-    last_id = ships.agg(F.max("id")).first()[0] or 0
-    appended, rejects = request_ops.post_request_batches(read_table(spark, base, "dispatch_requests"),
-                                                         current_lots(spark, base, store), ships, now, last_id,
+    requests = _applied(spark, store, "batches", "batch_id", read_table(spark, base, "dispatch_requests"))
+    appended, rejects = request_ops.post_request_batches(requests, current_lots(spark, base, store), ships, now, last_shipment_id(ships),
                                                          cumulative)
     appended = sinks.freeze_for_write(appended)
     n_rej = sinks.append_run(rejects, f"{store}/request_rejects")[1]
-    n_new = appended.count()
-    return {"shipments": _write_shipments(ships.unionByName(appended.select(*SHIPMENT_NAMES)), store),
-            "appended": n_new, "rejected_lines": n_rej}
+    lines = _write_answered(ships.unionByName(appended.select(*SHIPMENT_NAMES)), requests.select("batch_id").distinct(), store, "batches")
+    return {"shipments": lines, "appended": appended.count(), "rejected_lines": n_rej}
+
+
+def post_requests_sequential_job(spark: SparkSession, base: str, store: str, now: str = NOW) -> dict:
+    """Admit the single requests not yet answered, one at a time, and append the accepted ones to the shipment ledger."""
+    from ..operators import requests as request_ops
+
+    ships = current_shipments(spark, base, store)
+    requests = _applied(spark, store, "requests", "line_id", read_table(spark, base, "dispatch_requests"))
+    outcomes = sinks.freeze_for_write(request_ops.post_requests_sequential(requests, current_lots(spark, base, store), ships))
+    new = request_ops.admitted_lines(requests, outcomes, now, last_shipment_id(ships))
+    lines = _write_answered(ships.unionByName(new.select(*SHIPMENT_NAMES)), outcomes, store, "requests")
+    return {"shipments": lines, "appended": outcomes.where("accepted").count()}
+
+
+def replay_shipment_log_job(spark: SparkSession, base: str, store: str) -> dict:
+    """Replay sheets, requests, edits and deletions in order of arrival; write the final shipment ledger and every event's outcome.
+
+    The log is replayed from the opening ledger under ``base``, so a rerun gives the same ledger again.
+    """
+    ledger, outcomes = replay_shipment_log_with_outcomes(spark, base)
+    events = sinks.append_run(outcomes, f"{store}/log_outcomes")[1]
+    return {"shipments": _write_shipments(ledger, store), "events": events}
+
+
+def remove_double_imports_job(spark: SparkSession, base: str, store: str) -> dict:
+    """Write the shipment ledger without the lines of imports that were saved twice; a second run removes nothing."""
+    ships = current_shipments(spark, base, store)
+    doubles = sinks.freeze_for_write(import_ops.double_imports(ships, read_table(spark, base, "shipment_imports")))
+    removed = sinks.append_run(doubles, f"{store}/double_imports")[1]
+    return {"shipments": _write_shipments(ships.join(doubles.select("id"), "id", "left_anti"), store), "removed": removed}
+
+
+def fill_unit_weights_job(spark: SparkSession, base: str, store: str) -> dict:
+    """Write the lot ledger with the unit weights that sheets give for lots without one."""
+    lots = current_lots(spark, base, store)
+    weights = import_ops.missing_unit_weights(lots, current_shipments(spark, base, store), read_table(spark, base, "shipment_imports"))
+    found = sinks.append_run(weights, f"{store}/found_unit_weights")[1]
+    return {"lots": _write_lots(import_ops.with_unit_weights(lots, weights), store), "without_unit_weight": found}
 
 
 def apply_shipment_edits_job(spark: SparkSession, base: str, store: str) -> dict:

@@ -71,6 +71,8 @@ def test_change_jobs_write_consistent_versions(spark, data_root, scratch_dir):
     assert out["shipments"] == n_lines + posted
     ledger = jobs.current_shipments(spark, base, store)
     assert ledger.select("id").distinct().count() == ledger.count()
+    again = jobs.post_request_batches_job(spark, base, store)
+    assert again == {"shipments": n_lines + posted, "appended": 0, "rejected_lines": 0}
     edits = jobs.apply_shipment_edits_job(spark, base, store)
     assert edits["shipments"] == n_lines + posted
     deleted = jobs.delete_requested_slips_job(spark, base, store)
@@ -85,3 +87,29 @@ def test_change_jobs_write_consistent_versions(spark, data_root, scratch_dir):
     assert jobs.export_lots_json_job(spark, base, os.path.join(scratch_dir, "json")) == n_lots
     assert jobs.export_stock_report_job(spark, base, os.path.join(scratch_dir, "report")) == \
         stock_plans.stock_report(spark, base).count()
+
+
+def test_admitted_requests_reach_the_ledger_once(spark, data_root, scratch_dir):
+    from lotledger.plans import requests as request_plans
+
+    base, store = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "store")
+    admitted = request_plans.post_requests_sequential(spark, base).where("accepted")
+    first = jobs.post_requests_sequential_job(spark, base, store)
+    # A run that stops after noting its requests, yet before the ledger is written, answers nothing.
+    stopped = os.path.join(store, "answered", "requests", "v=2")
+    admitted.select("line_id").write.parquet(stopped)
+    assert first == {"shipments": read_shipments(spark, base).count() + admitted.count(), "appended": admitted.count()}
+    assert jobs.post_requests_sequential_job(spark, base, store) == {"shipments": first["shipments"], "appended": 0}
+    new = jobs.current_shipments(spark, base, store).join(read_shipments(spark, base), "id", "left_anti")
+    assert sorted((r.lot_no, r.out_qty) for r in new.collect()) == sorted(map(tuple, admitted.selectExpr("lot_no", "round(qty, 1)").collect()))
+
+
+def test_log_double_imports_and_unit_weights(spark, data_root, scratch_dir):
+    base, store = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "store")
+    done = jobs.remove_double_imports_job(spark, base, store)
+    assert done["removed"] > 0 and done["shipments"] == read_shipments(spark, base).count() - done["removed"]
+    assert jobs.remove_double_imports_job(spark, base, store)["removed"] == 0
+    gaps = jobs.fill_unit_weights_job(spark, base, store)
+    assert jobs.current_lots(spark, base, store).where("unit_wt = 0").count() < gaps["without_unit_weight"]
+    replayed = jobs.replay_shipment_log_job(spark, base, os.path.join(scratch_dir, "log"))
+    assert jobs.replay_shipment_log_job(spark, base, os.path.join(scratch_dir, "log")) == replayed
