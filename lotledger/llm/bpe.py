@@ -3,7 +3,9 @@
 Pieces of text are merged by Spark's higher-order functions: a fold over a piece's
 bytes joins, again and again, the neighbours whose concatenation has the lowest rank.
 Each different piece that occurs often is merged once for the whole corpus; the rare ones
-are merged where they stand. Decoding concatenates the bytes of the ids.
+are merged where they stand. The fold passes over a piece for every merge, so pieces of more than
+``LONGEST_FOLDED`` bytes, mostly encoded data, are merged with a heap. Decoding concatenates the bytes
+of the ids.
 
 Inside expressions a byte is the character with the same number (ISO-8859-1), since
 Spark's string functions cover what the merge needs.
@@ -14,6 +16,7 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +27,12 @@ from pyspark.sql import functions as F
 from lotledger.functions.ordering import freeze
 from lotledger.llm.pieces import PieceTable, split
 
+_ROWS_AT_A_TIME = 500
 _SLOTS = 1 << 18  # of the rank map; four times the ranks or more
 _NONE = (1 << 31) - 1  # the rank of a pair that is no token
-COMMON_PIECES = 1 << 21  # pieces merged once for all; more only cost memory
+COMMON_PIECES = 1 << 20  # pieces merged once for all; they take about 80 MB of each worker
 LONGEST_COMMON = 64  # bytes
+LONGEST_FOLDED = 400  # bytes
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -167,77 +172,103 @@ def _common_pieces(docs: DataFrame, ranks: dict[bytes, int]) -> tuple[np.ndarray
             np.concatenate([np.zeros(0, np.int32), *(np.asarray(c.flatten()) for c in ids.chunks)]))
 
 
+def merged_with_heap(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a long piece: the same merges in the same order, in time that hardly outgrows its length."""
+    ends = list(range(1, len(piece) + 1))  # of the token that starts at each place; 0 once it has gone into another
+    before = list(range(-1, len(piece)))  # where the previous token starts
+    pairs = [(ranks[piece[i:i + 2]], i, i + 2) for i in range(len(piece) - 1) if piece[i:i + 2] in ranks]
+    heapify(pairs)
+
+    def offer(i: int) -> None:
+        if i >= 0 and ends[i] < len(piece):
+            end = ends[ends[i]]
+            rank = ranks.get(piece[i:end])
+            if rank is not None:
+                heappush(pairs, (rank, i, end))
+
+    while pairs:
+        _, i, end = heappop(pairs)
+        if not ends[i] or ends[i] >= end or ends[ends[i]] != end:
+            continue  # one of the two has changed since
+        ends[ends[i]], ends[i] = 0, end
+        before[end] = i
+        offer(i)
+        offer(before[i])
+    ids, i = [], 0
+    while i < len(piece):
+        ids.append(ranks[piece[i:ends[i]]])
+        i = ends[i]
+    return ids
+
+
+def _look_up(texts: list[str], table: PieceTable, ranks: dict[bytes, int]) -> tuple[pa.Array, pa.Array]:
+    """For each text the ids of its known pieces, in runs between the rare ones, and the rare pieces."""
+    ids, sizes, cuts, owners, rare = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64), [], [], []
+    total = 0
+    for text, starts, ends, keys, owner in split(texts):
+        entry = table.find(keys)
+        known, unknown = entry >= 0, np.flatnonzero(entry < 0)
+        n_ids = np.zeros(len(keys), np.int64)
+        found, n_ids[known] = table.ids_of(entry[known])
+        names = [text[a:b] for a, b in zip(starts[unknown].tolist(), ends[unknown].tolist())]
+        long = {k: merged_with_heap(name.encode(), ranks) for k, name in zip(unknown.tolist(), names)
+                if 4 * len(name) > LONGEST_FOLDED and len(name.encode()) > LONGEST_FOLDED}
+        if long:
+            n_ids[list(long)] = [len(own) for own in long.values()]
+            first, own_ids = np.cumsum(n_ids) - n_ids, np.empty(int(n_ids.sum()), np.int32)
+            own_ids[np.repeat(known, n_ids)] = found
+            for k, own in long.items():
+                own_ids[first[k]:first[k] + len(own)] = own
+            found, names = own_ids, [name for k, name in zip(unknown.tolist(), names) if k not in long]
+            unknown = unknown[~np.isin(unknown, list(long))]
+        ids.append(found)
+        cuts.append(total + np.cumsum(n_ids)[unknown])
+        owners.append(owner[unknown])
+        rare += names
+        sizes += np.bincount(owner, n_ids, len(texts)).astype(np.int64)
+        total += len(found)
+    cuts, owners = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (cuts, owners))
+    # A run starts with each text and after each rare piece.
+    order = np.argsort(np.r_[2 * np.arange(len(texts)), 2 * owners + 1], kind="stable")
+    runs = np.r_[np.r_[np.cumsum(sizes) - sizes, cuts][order], total].astype(np.int32)
+    pieces = np.r_[0, np.cumsum(np.bincount(owners, minlength=len(texts)))].astype(np.int32)
+    inner = pa.ListArray.from_arrays(pa.array(runs), pa.array(np.concatenate(ids)))
+    return (pa.ListArray.from_arrays(pa.array(pieces + np.arange(len(texts) + 1, dtype=np.int32)), inner),
+            pa.ListArray.from_arrays(pa.array(pieces), pa.array(rare, pa.string())))
+
+
 def with_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``docs`` with ``ids`` (array of int) and ``packed``, the same ids as little-endian unsigned 32-bit integers.
+    """``docs`` with ``ids`` (array of int). A null text counts as empty and has no ids. A column of this name is replaced.
 
-    A null text counts as empty and has no ids. Columns of these names are replaced.
+    Long texts are handled in parts, and repeated rows each on their own.
     """
     known, sizes, ids = _common_pieces(docs, ranks)
-    docs = docs.drop("ids", "packed")
+    docs = docs.drop("ids")
     place = docs.columns.index("text")
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(1 << max(10, len(known).bit_length()))
         table.add(known, sizes.astype(np.int64), ids)
         for batch in batches:
-            texts = [t or "" for t in batch.column(place).to_pylist()]
-            codes, rare = [b""] * len(texts), [[]] * len(texts)
-            for text, starts, ends, keys, owner in split(texts):
-                entry = table.find(keys)
-                cuts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-                for i, j in zip(cuts, np.r_[cuts[1:], len(owner)]):
-                    own, unknown = entry[i:j], np.flatnonzero(entry[i:j] < 0)
-                    _, at, which = np.unique(keys[i:j][unknown], return_index=True, return_inverse=True)
-                    at = i + unknown[at]
-                    codes[owner[i]] = _fill(table, own, unknown, -1 - which).astype("<i4").tobytes()
-                    rare[owner[i]] = [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(codes, pa.binary()), pa.array(rare, pa.list_(pa.string()))],
-                [*batch.schema.names, "_codes", "_rare"])
-
-    def put_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *rest, codes, rare = batch.columns
-            packed = []
-            for code, own in zip(codes, rare):
-                ids = np.frombuffer(code.as_buffer(), "<i4")
-                if len(own):
-                    table = PieceTable(1)
-                    table.sizes = np.diff(np.asarray(own.values.offsets)).astype(np.int64)
-                    table.first = np.cumsum(table.sizes) - table.sizes
-                    table.ids = np.asarray(own.values.flatten())
-                    ids = _expand(table, ids)
-                packed.append(ids.astype("<u4").tobytes())
-            sizes = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.frombuffer(b"".join(packed), "<i4")))
-            yield pa.RecordBatch.from_arrays([*rest, ids, pa.array(packed, pa.binary())],
-                                             [*batch.schema.names[:-2], "ids", "packed"])
-
-    empty = docs.withColumns({"_codes": F.lit(b""), "_rare": F.array(F.lit(""))}).schema
-    found = docs.mapInArrow(look_up, empty).withColumn("_rare", F.transform("_rare", lambda p: merged(_as_bytes(p), ranks)))
-    return found.mapInArrow(put_in, docs.withColumns({"ids": F.array(F.lit(0)), "packed": F.lit(b"")}).schema)
-
-
-def _fill(table: PieceTable, entries: np.ndarray, unknown: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """The ids of all entries in order, with one negative mark for each unknown piece."""
-    sizes = np.ones(len(entries), np.int64)
-    known = entries >= 0
-    ids, sizes[known] = table.ids_of(entries[known])
-    out = np.empty(int(sizes.sum()), np.int32)
-    mark = (np.cumsum(sizes) - sizes)[unknown]
-    free = np.ones(len(out), bool)
-    free[mark] = False
-    out[mark], out[free] = marks, ids
-    return out
-
-
-def _expand(table: PieceTable, codes: np.ndarray) -> np.ndarray:
-    """Replace mark -k by the ids of rare piece k."""
-    entry = -1 - codes
-    sizes = np.where(codes < 0, table.sizes[np.maximum(entry, 0)], 1)
-    first = np.where(codes < 0, table.first[np.maximum(entry, 0)] + len(codes), np.arange(len(codes)))
-    shift = np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
-    return np.r_[codes, table.ids][shift + np.arange(len(shift))]
+            for at in range(0, len(batch), _ROWS_AT_A_TIME):
+                part = batch.slice(at, _ROWS_AT_A_TIME)
+                found = _look_up([t or "" for t in part.column(place).to_pylist()], table, ranks)
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], [*batch.schema.names, "_runs", "_rare"])
+
+    kinds = docs.withColumns({"_runs": F.array(F.array(F.lit(0))), "_rare": F.array(F.lit(""))}).schema
+    rare = F.concat(F.transform("_rare", lambda p: merged(_as_bytes(p), ranks)), F.array(F.array().cast("array<int>")))
+    found = docs.mapInArrow(run, kinds).withColumn("ids", F.flatten(F.zip_with("_runs", rare, lambda a, b: F.concat(a, b))))
+    return found.drop("_runs", "_rare")
+
+
+def packed(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """An array of ids as little-endian unsigned 32-bit integers end to end."""
+    return F.unhex(_joined(ids, [i.to_bytes(4, "little").hex() for i in range(max(ranks.values()) + 1)]))
+
+
+def _joined(ids: Column, names: list[str]) -> Column:
+    """The names that the ids stand for as one string."""
+    return _let(F.from_json(F.lit(json.dumps(names)), "array<string>"), lambda table: F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
 
 
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -245,5 +276,4 @@ def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
     pieces = [""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         pieces[rank] = token.decode("latin-1")
-    return _let(F.from_json(F.lit(json.dumps(pieces)), "array<string>"), lambda table: F.encode(
-        F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""), "ISO-8859-1"))
+    return F.encode(_joined(ids, pieces), "ISO-8859-1")

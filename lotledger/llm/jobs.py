@@ -69,7 +69,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = No
     table = bpe.read_ranks(spark, ranks or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
     docs = bpe.with_ids(_read(spark, folder, "documents").select("doc_id", "text"), table)
     return docs.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(bpe.packed(F.col("ids"), table), 256).alias("ids_sha256"),
         F.sha2(bpe.decoded(F.col("ids"), table), 256).alias("decoded_sha256"),
     )
 

@@ -62,25 +62,43 @@ def piece_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
     return start
 
 
-def split(texts: list[str]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-    """Chunks of whole texts: their joined string, where pieces start and end, a hash of each piece, and its text's number."""
+def _spans(text: str) -> Iterator[str]:
+    """A text in parts of about a chunk; a space after a word always starts a piece, so it is cut there."""
     at = 0
-    while at < len(texts):
-        end, size = at + 1, len(texts[at])
-        while end < len(texts) and size + len(texts[end]) <= CHUNK:
-            size += len(texts[end])
-            end += 1
-        joined = "".join(texts[at:end])
-        if joined:
-            sizes = np.array([len(t) for t in texts[at:end]])
-            points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-            first = np.zeros(len(points), bool)
-            text_starts = np.cumsum(sizes) - sizes
-            first[text_starts[sizes > 0]] = True
-            starts = np.flatnonzero(piece_starts(points, first))
-            owner = at + np.repeat(np.arange(end - at), sizes)[starts]
-            yield joined, starts, np.r_[starts[1:], len(points)], _hashes(points, starts), owner
-        at = end
+    while len(text) - at > CHUNK:
+        cut = text.find(" ", at + CHUNK)
+        while cut > 0 and text[cut - 1].isspace():
+            cut = text.find(" ", cut + 1)
+        if cut < 0:
+            break
+        yield text[at:cut]
+        at = cut
+    yield text[at:]
+
+
+def split(texts: list[str]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunks of the texts: their joined string, where pieces start and end, a hash of each piece, and its text's number."""
+    held, owner, size = [], [], 0
+    for i, text in enumerate(texts):
+        for span in _spans(text):
+            if size and size + len(span) > CHUNK:
+                yield _split_chunk(held, owner)
+                held, owner, size = [], [], 0
+            if span:
+                held.append(span)
+                owner.append(i)
+                size += len(span)
+    if size:
+        yield _split_chunk(held, owner)
+
+
+def _split_chunk(spans: list[str], owner: list[int]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    joined, sizes = "".join(spans), np.array([len(s) for s in spans])
+    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+    first = np.zeros(len(points), bool)
+    first[np.cumsum(sizes) - sizes] = True
+    starts = np.flatnonzero(piece_starts(points, first))
+    return joined, starts, np.r_[starts[1:], len(points)], _hashes(points, starts), np.repeat(owner, sizes)[starts]
 
 
 def _hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -96,7 +114,10 @@ def _hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class PieceTable:
-    """Token ids of known pieces by their hash. ``limit`` bounds how many it holds; beyond it, it starts anew."""
+    """Token ids of known pieces by their hash. ``limit`` bounds how many it holds; beyond it, it starts anew.
+
+    It only grows for more new pieces at a time than that.
+    """
 
     def __init__(self, limit: int = 1 << 20) -> None:
         self.limit = limit
@@ -124,10 +145,10 @@ class PieceTable:
 
     def add(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
         """Store new, different keys with ``sizes`` ids each, laid end to end in ``ids``."""
-        if len(self.keys) + len(keys) > max(self.limit, len(keys)):
+        if len(self.keys) + len(keys) > self.limit:
+            while len(keys) > self.limit:
+                self.limit *= 2
             self.clear()
-        if len(keys) > 2 * self.limit:
-            raise ValueError("more pieces at a time than the table may hold")
         number = len(self.keys) + np.arange(len(keys))
         self.first = np.r_[self.first, len(self.ids) + np.cumsum(sizes) - sizes]
         self.sizes, self.ids = np.r_[self.sizes, sizes], np.r_[self.ids, ids.astype(np.int32)]

@@ -1,11 +1,14 @@
 """Token ids and decoded bytes against the reference encoder, over odd and plain texts."""
 
+import base64
 import os
+import random
 
+import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
-from lotledger.llm import bpe
+from lotledger.llm import bpe, pieces
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXTS = [
@@ -18,12 +21,31 @@ def test_ids_and_decoded_bytes_equal_the_reference_encoder(spark):
     ranks = bpe.read_ranks(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
     encoder = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
-    rows = bpe.with_ids(docs, ranks).select("doc_id", "ids", bpe.decoded(F.col("ids"), ranks).alias("bytes")).collect()
+    rows = bpe.with_ids(docs, ranks).select("doc_id", "ids", bpe.decoded(F.col("ids"), ranks).alias("bytes"),
+                                             bpe.packed(F.col("ids"), ranks).alias("packed")).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
         text = TEXTS[row.doc_id] or ""
         assert row.ids == encoder.encode_ordinary(text)
-        assert bytes(row.bytes) == text.encode()
+        assert bytes(row.bytes) == text.encode() and bytes(row.packed) == np.array(row.ids, "<u4").tobytes()
+
+
+def test_long_words_and_many_different_pieces(monkeypatch):
+    ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken", "rb"))}
+    encoder = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    r = random.Random(8)
+    word = "".join(r.choices("etaoinshré漢", k=300_000))
+    assert bpe.merged_with_heap(word.encode(), ranks) == encoder.encode_ordinary(word)
+    assert [bpe.merged_with_heap(w, ranks) for w in (b"a", b"zq", b"aaaaaaa")] == [encoder.encode_ordinary(w) for w in ("a", "zq", "aaaaaaa")]
+    monkeypatch.setattr(pieces, "_powers", pieces._powers.__wrapped__)
+    monkeypatch.setattr(pieces, "CHUNK", 1000)
+    text = " ".join(f"{r.getrandbits(40):x}" for _ in range(3000)) + "  \n x" + "ab" * 600 + " end"
+    table, texts = pieces.PieceTable(4), ["", text, "", "one two", text[:5000], ""]
+    table.add(*(np.array(x) for x in ([k for _, _, _, keys, _ in pieces.split([" end"]) for k in keys], [1], encoder.encode_ordinary(" end"))))
+    runs, rare = (x.to_pylist() for x in bpe._look_up(texts, table, ranks))
+    for own, names, whole in zip(runs, rare, texts):
+        ids = own[0] + [i for name, run in zip(names, own[1:], strict=True) for i in encoder.encode_ordinary(name) + run]
+        assert ids == encoder.encode_ordinary(whole)
 
 
 def test_empty_table(spark):
