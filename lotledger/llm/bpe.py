@@ -30,7 +30,7 @@ from lotledger.llm.pieces import PieceTable, split
 _ROWS_AT_A_TIME = 500
 _SLOTS = 1 << 18  # of the rank map; four times the ranks or more
 _NONE = (1 << 31) - 1  # the rank of a pair that is no token
-COMMON_PIECES = 1 << 20  # pieces merged once for all; they take about 80 MB of each worker
+COMMON_PIECES = 3 << 19  # pieces merged once for all; they take about 120 MB of each worker
 LONGEST_COMMON = 64  # bytes
 LONGEST_FOLDED = 400  # bytes
 
