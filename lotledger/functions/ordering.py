@@ -121,7 +121,7 @@ def _exact_sum(df: DataFrame, carried: str, own: str) -> Column:
 
 
 # Largest key group a single task may sort and scan for a running total.
-MAX_GROUP_ROWS = 2_000_000
+MAX_GROUP_ROWS = 250_000
 
 
 def running_sum(

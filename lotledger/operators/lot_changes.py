@@ -2,11 +2,10 @@
 
 Single-action jobs judge every request against the original ledgers with
 joins and partial aggregates. Replaying the log in order is sequential only
-among keys that renames tie together, so keys are grouped into connected
-components of the rename graph (label propagation) and each component is
-replayed in order by a grouped pandas function; unrelated keys run in parallel.
-Components are hashed into as many buckets as there are shuffle partitions, so
-one pandas call replays many small components in turn.
+among keys that renames tie together. Those are grouped into connected
+components of the rename graph (label propagation), and each component is
+replayed as a sorted stream of which only its state is held in memory. All
+other keys are settled by aggregates over their changes.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ordering import freeze
+from ..functions.ordering import freeze, running_sum
 from ..functions.text import is_blank
 from ..sources.tables import LOT_COLUMNS, LOT_NAMES
 
@@ -275,17 +274,69 @@ def _replay_component(rows: Iterator[dict]) -> Iterator[dict]:
             yield {"kind": "move", "lot_no": orig, "new_lot_no": cur}
 
 
+def _replay_alone(changes: DataFrame, lots: DataFrame, line_counts: DataFrame, now: str) -> tuple[DataFrame, DataFrame]:
+    """Apply the changes of keys that no rename names; returns their final lots and all outcomes.
+
+    Whether such a key exists depends only on the last change that settles it: a complete insert leaves a lot, and a
+    delete leaves none unless shipment lines refer to it. Counting these changes finds the last one before each change and the
+    attributes in force at the end, so one key's history spreads over tasks like any other rows.
+    """
+    at = F.struct(*ORDER)
+    state = lots.select("lot_no", F.struct(*LOT_NAMES).alias("_lot")).join(
+        line_counts.select("lot_no", F.lit(True).alias("_held")), "lot_no", "full_outer")
+    rows = changes.join(state, "lot_no", "left").withColumn("_at", at)
+    missing = is_blank(F.col("lot_no"))
+    for c in REQUIRED_ON_INSERT:
+        missing = missing | F.col(c).isNull()
+    action, held = F.col("action"), F.col("_held").isNotNull()
+    leaves = F.when((action == F.lit("insert")) & ~missing, F.lit(1)).when((action == F.lit("delete")) & ~is_blank(F.col("lot_no")) & ~held, F.lit(0))
+    rows = rows.withColumns({"_missing": missing, "_leaves": leaves, "_settles": F.when(leaves.isNotNull(), 1).otherwise(0)})
+    rows = freeze(running_sum(rows, ["lot_no"], ["_at"], {"_number": "_settles"}))
+    settled = rows.where("_settles = 1").select("lot_no", F.col("_number").alias("_before"), F.col("_leaves").alias("_left"))
+    rows = rows.withColumn("_before", F.col("_number") - F.col("_settles")).join(settled, ["lot_no", "_before"], "left")
+    exists = F.coalesce(F.col("_left") == 1, F.col("_lot").isNotNull())
+    outcome = (
+        F.when(action == F.lit("insert"), F.when(exists, F.lit("duplicate")).when(F.col("_missing"), F.lit("null_required")).otherwise(F.lit("inserted")))
+        .when(action == F.lit("update"), F.when(exists, F.lit("updated")).otherwise(F.lit("unknown")))
+        .when(action == F.lit("delete"), F.when(is_blank(F.col("lot_no")), F.lit("blank")).when(~exists, F.lit("unknown"))
+              .when(held, F.lit("referenced")).otherwise(F.lit("deleted")))
+        .otherwise(F.lit("ignored")))
+    rows = freeze(rows.withColumn("outcome", outcome))
+    new = F.struct(*[F.coalesce("unit_wt", F.lit(0)).cast(t).alias(c) if c == "unit_wt" else F.lit(now).cast(t).alias(c) if c == "date_at"
+                     else F.col(c).cast(t).alias(c) for c, t in LOT_COLUMNS])
+    last = rows.groupBy("lot_no").agg(
+        F.max(F.when(F.col("outcome") == "deleted", F.col("_at"))).alias("_gone"),
+        F.max_by(F.when(F.col("outcome") == "inserted", new), F.when(F.col("outcome") == "inserted", F.col("_at"))).alias("_new"),
+        F.max(F.when(F.col("outcome") == "inserted", F.col("_at"))).alias("_added"),
+        F.max_by(F.struct(*ATTRIBUTES), F.when(F.col("outcome") == "updated", F.col("_at"))).alias("_update"),
+        F.max(F.when(F.col("outcome") == "updated", F.col("_at"))).alias("_updated"))
+    final = lots.select("lot_no", F.struct(*LOT_NAMES).alias("_lot")).join(last, "lot_no", "right")
+    alive = F.col("_gone").isNull() | (F.col("_added") > F.col("_gone"))
+    base = F.coalesce("_new", "_lot")
+    fresh = F.col("_updated").isNotNull() & (F.col("_added").isNull() | (F.col("_updated") > F.col("_added")))
+    final = final.where(alive & base.isNotNull()).select(base.alias("_b"), fresh.alias("_fresh"), "_update")
+    final = final.select(*[F.when(F.col("_fresh"), F.col(f"_update.{c}")).otherwise(F.col(f"_b.{c}")).alias(c) if c in ATTRIBUTES
+                           else F.col(f"_b.{c}").alias(c) for c in LOT_NAMES])
+    return final, rows.select("change_id", "outcome")
+
+
 def replay_lot_change_log(
     changes: DataFrame, lots: DataFrame, shipments: DataFrame, now: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply every change in (changed_at, change_id) order to the state earlier ones left.
 
     Returns ``(final_lots, final_shipments, outcomes)``. Lots whose keys the
-    log never names pass through untouched; the rest are replayed per rename
-    component, as a sorted stream. Changes without a lot meet no state, so their
-    outcome follows from the action. Shipment lines follow their lot through renames.
+    log never names pass through untouched. Keys that no rename names are
+    settled by aggregates; the others are replayed per rename component, as a
+    sorted stream. Changes without a lot meet no state, so their outcome follows
+    from the action. Shipment lines follow their lot through renames.
     """
-    labels = key_components(changes)
+    renames = changes.where(F.col("action") == F.lit("rename"))
+    tied = renames.select("lot_no").unionByName(renames.select(F.col("new_lot_no").alias("lot_no"))).where("lot_no is not null").distinct()
+    line_counts = freeze(shipments.groupBy("lot_no").agg(F.count(F.lit(1)).alias("_lines")))
+    own = changes.where("lot_no is not null").join(tied, "lot_no", "left_anti")
+    alone, own_outcomes = _replay_alone(own, lots, line_counts, now)
+    labels = key_components(changes.where("lot_no is not null or action = 'rename'").join(tied, "lot_no", "left_semi"))
     named = labels.select(F.col("k").alias("lot_no"), "label")
     ch = changes.join(named, "lot_no").select(
         "label", "change_id", "changed_at", "action", "lot_no", "new_lot_no", *ATTRIBUTES, "unit_wt",
@@ -298,7 +349,6 @@ def replay_lot_change_log(
     )
     touched_lots = lots.join(named, "lot_no").select("label", *LOT_NAMES, F.lit(True).alias("_is_lot"),
                                                      F.lit(0).cast("bigint").alias("_lines"))
-    line_counts = shipments.groupBy("lot_no").agg(F.count(F.lit(1)).alias("_lines"))
     line_state = line_counts.join(named, "lot_no").select(
         "label", "lot_no", *[F.lit(None).cast(t).alias(c) for c, t in LOT_COLUMNS if c != "lot_no"],
         F.lit(False).alias("_is_lot"), "_lines",
@@ -312,9 +362,9 @@ def replay_lot_change_log(
     )
     replayed = freeze(replayed.select(
         *[F.col(c).cast(_TEXT_OUT[c]).alias(c) if c in _TEXT_OUT else F.col(c) for c in replayed.columns]))
-    untouched = lots.join(named, "lot_no", "left_anti")
-    final = replayed.where(F.col("kind") == F.lit("lot")).select(*LOT_NAMES).unionByName(untouched.select(*LOT_NAMES))
-    outcomes = replayed.where(F.col("kind") == F.lit("outcome")).select("change_id", "outcome").unionByName(without_lot)
+    untouched = lots.join(named, "lot_no", "left_anti").join(own.select("lot_no").distinct(), "lot_no", "left_anti")
+    final = replayed.where(F.col("kind") == F.lit("lot")).select(*LOT_NAMES).unionByName(untouched.select(*LOT_NAMES)).unionByName(alone)
+    outcomes = replayed.where(F.col("kind") == F.lit("outcome")).select("change_id", "outcome").unionByName(without_lot).unionByName(own_outcomes)
     moves = replayed.where(F.col("kind") == F.lit("move")).select("lot_no", F.col("new_lot_no").alias("_to"))
     final_ship = shipments.join(moves, "lot_no", "left").withColumn(
         "lot_no", F.coalesce(F.col("_to"), F.col("lot_no"))).select(*shipments.columns)
