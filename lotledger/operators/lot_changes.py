@@ -10,7 +10,7 @@ other keys are settled by aggregates over their changes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 from itertools import groupby, islice
 
@@ -194,79 +194,79 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = (row for _, part in groupby(records, lambda r: r["label"]) for row in _replay_component(part))
     cols = ["kind", "change_id", "outcome", "new_lot_no", *LOT_NAMES]
     while some := list(islice(rows, _ROWS_OUT)):
-        out = pd.DataFrame(some, columns=cols)
-        for c in cols:
-            if c in ("change_id", "date_at"):
-                continue
-            out[c] = pd.Series([None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
-                                for v in out[c]], dtype=object, index=out.index)
-        out["change_id"] = out["change_id"].astype("Int64")
-        out["date_at"] = pd.to_datetime(out["date_at"])
-        yield out
+        yield as_text(pd.DataFrame(some, columns=cols), ["change_id"])
+
+
+def as_text(out: pd.DataFrame, numbers: list[str]) -> pd.DataFrame:
+    """``out`` with exact text in all columns but ``numbers`` (long) and ``date_at``."""
+    for c in out.columns.difference([*numbers, "date_at"]):
+        out[c] = pd.Series([None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v) for v in out[c]], dtype=object, index=out.index)
+    return out.astype({c: "Int64" for c in numbers}).assign(date_at=pd.to_datetime(out["date_at"]))
 
 
 def _blank(v) -> bool:
     return v is None or (isinstance(v, float) and pd.isna(v)) or str(v).strip() == ""
 
 
+def apply_change(c: dict, lots: dict[str, dict], held: Callable[[str], bool], carry: Callable[[str, str], None]) -> str:
+    """Apply one change to ``lots`` in place and return its outcome.
+
+    ``held`` tells whether shipment lines refer to a key, ``carry`` moves them to a lot's new key.
+    """
+    a, k = c["action"], c["lot_no"]
+    if a == "insert":
+        if k is not None and k in lots:
+            return "duplicate"
+        if _blank(k) or any(c[x] is None for x in REQUIRED_ON_INSERT):
+            return "null_required"
+        lots[k] = {**{x: c[x] for x in ATTRIBUTES}, "lot_no": k, "unit_wt": c["unit_wt"] if c["unit_wt"] is not None else Decimal(0),
+                   "date_at": c["_now"]}
+        return "inserted"
+    if a == "update":
+        if k not in lots:
+            return "unknown"
+        lots[k].update({x: c[x] for x in ATTRIBUTES})
+        return "updated"
+    if a == "delete":
+        if _blank(k):
+            return "blank"
+        if k not in lots:
+            return "unknown"
+        if held(k):
+            return "referenced"
+        del lots[k]
+        return "deleted"
+    if a == "rename":
+        n = c["new_lot_no"]
+        if k not in lots:
+            return "unknown"
+        if _blank(n) or n in lots:
+            return "collision"
+        lots[n] = {**lots.pop(k), "lot_no": n}
+        carry(k, n)
+        return "renamed"
+    return "ignored"
+
+
 def _replay_component(rows: Iterator[dict]) -> Iterator[dict]:
     """Apply one component's changes in order to its lots and shipment key counts, which come first; yield output rows."""
     lots: dict = {}
     lines: dict = {}
     where: dict = {}  # original key of shipment lines -> key they carry now
+
+    def carry(old: str, new: str) -> None:
+        lines[new] = lines.get(new, 0) + lines.pop(old, 0)
+        where.update({orig: new for orig, cur in where.items() if cur == old})
+
     for c in rows:
-        if not c["_is_change"]:
-            if c["_is_lot"]:
-                lots[c["lot_no"]] = {x: c[x] for x in LOT_NAMES}
-            if c["_lines"]:
-                lines[c["lot_no"]] = lines.get(c["lot_no"], 0) + int(c["_lines"])
-                where[c["lot_no"]] = c["lot_no"]
+        if c["_is_change"]:
+            yield {"kind": "outcome", "change_id": c["change_id"], "outcome": apply_change(c, lots, lambda k: lines.get(k, 0) > 0, carry)}
             continue
-        a, k = c["action"], c["lot_no"]
-        if a == "insert":
-            if k is not None and k in lots:
-                res = "duplicate"
-            elif _blank(k) or any(c[x] is None for x in REQUIRED_ON_INSERT):
-                res = "null_required"
-            else:
-                row = {x: c[x] for x in ATTRIBUTES}
-                row.update(lot_no=k, unit_wt=c["unit_wt"] if c["unit_wt"] is not None else Decimal(0), date_at=c["_now"])
-                lots[k] = row
-                res = "inserted"
-        elif a == "update":
-            if k in lots:
-                lots[k].update({x: c[x] for x in ATTRIBUTES})
-                res = "updated"
-            else:
-                res = "unknown"
-        elif a == "delete":
-            if _blank(k):
-                res = "blank"
-            elif k not in lots:
-                res = "unknown"
-            elif lines.get(k, 0) > 0:
-                res = "referenced"
-            else:
-                del lots[k]
-                res = "deleted"
-        elif a == "rename":
-            n = c["new_lot_no"]
-            if k not in lots:
-                res = "unknown"
-            elif _blank(n) or n in lots:
-                res = "collision"
-            else:
-                row = lots.pop(k)
-                row["lot_no"] = n
-                lots[n] = row
-                lines[n] = lines.get(n, 0) + lines.pop(k, 0)
-                for orig, cur in where.items():
-                    if cur == k:
-                        where[orig] = n
-                res = "renamed"
-        else:
-            res = "ignored"
-        yield {"kind": "outcome", "change_id": c["change_id"], "outcome": res}
+        if c["_is_lot"]:
+            lots[c["lot_no"]] = {x: c[x] for x in LOT_NAMES}
+        if c["_lines"]:
+            lines[c["lot_no"]] = lines.get(c["lot_no"], 0) + int(c["_lines"])
+            where[c["lot_no"]] = c["lot_no"]
     for r in lots.values():
         yield dict({"kind": "lot", "change_id": None, "outcome": None, "new_lot_no": None}, **r)
     for orig, cur in where.items():
@@ -320,6 +320,14 @@ def _replay_alone(changes: DataFrame, lots: DataFrame, line_counts: DataFrame, n
     return final, rows.select("change_id", "outcome")
 
 
+def outcomes_without_lot(changes: DataFrame) -> DataFrame:
+    """``change_id`` and ``outcome`` of the changes that name no lot."""
+    action = F.col("action")
+    return changes.where(F.col("lot_no").isNull()).select(
+        "change_id", F.when(action == F.lit("insert"), F.lit("null_required")).when(action == F.lit("delete"), F.lit("blank"))
+        .when(action.isin("update", "rename"), F.lit("unknown")).otherwise(F.lit("ignored")).alias("outcome"))
+
+
 def replay_lot_change_log(
     changes: DataFrame, lots: DataFrame, shipments: DataFrame, now: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -342,11 +350,6 @@ def replay_lot_change_log(
         "label", "change_id", "changed_at", "action", "lot_no", "new_lot_no", *ATTRIBUTES, "unit_wt",
         F.lit(True).alias("_is_change"), F.lit(False).alias("_is_lot"), F.lit(0).cast("bigint").alias("_lines"),
     )
-    action = F.col("action")
-    without_lot = changes.where(F.col("lot_no").isNull()).select(
-        "change_id", F.when(action == F.lit("insert"), F.lit("null_required")).when(action == F.lit("delete"), F.lit("blank"))
-        .when(action.isin("update", "rename"), F.lit("unknown")).otherwise(F.lit("ignored")).alias("outcome"),
-    )
     touched_lots = lots.join(named, "lot_no").select("label", *LOT_NAMES, F.lit(True).alias("_is_lot"),
                                                      F.lit(0).cast("bigint").alias("_lines"))
     line_state = line_counts.join(named, "lot_no").select(
@@ -364,7 +367,7 @@ def replay_lot_change_log(
         *[F.col(c).cast(_TEXT_OUT[c]).alias(c) if c in _TEXT_OUT else F.col(c) for c in replayed.columns]))
     untouched = lots.join(named, "lot_no", "left_anti").join(own.select("lot_no").distinct(), "lot_no", "left_anti")
     final = replayed.where(F.col("kind") == F.lit("lot")).select(*LOT_NAMES).unionByName(untouched.select(*LOT_NAMES)).unionByName(alone)
-    outcomes = replayed.where(F.col("kind") == F.lit("outcome")).select("change_id", "outcome").unionByName(without_lot).unionByName(own_outcomes)
+    outcomes = replayed.where(F.col("kind") == F.lit("outcome")).select("change_id", "outcome").unionByName(outcomes_without_lot(changes)).unionByName(own_outcomes)
     moves = replayed.where(F.col("kind") == F.lit("move")).select("lot_no", F.col("new_lot_no").alias("_to"))
     final_ship = shipments.join(moves, "lot_no", "left").withColumn(
         "lot_no", F.coalesce(F.col("_to"), F.col("lot_no"))).select(*shipments.columns)

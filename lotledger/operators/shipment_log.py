@@ -30,27 +30,30 @@ from .pastes import judge_pastes, ledger_quantity, normalize_dispatch_rows, past
 from .requests import apply_batch_overrides, edited_values, opening_stock, request_flags, validate_edits
 
 KINDS = ["paste", "request", "edit", "delete"]  # in the order of events at the same time
+LOT_KINDS = ["upload", "lot_change"]
 QTY = "decimal(38,9)"
 _LINE = ["event", "seq", "line_id", "out_no", "lot_no", "car_no", "out_qty"]
 
 
-def _event(kind: str, time: str, key: str) -> Column:
-    """Where an event stands in the log: structs compare field by field."""
-    return F.struct(F.col(time).alias("time"), F.lit(KINDS.index(kind)).alias("kind"), F.col(key).cast("bigint").alias("id")).alias("event")
+def event(kind: str, time: str, key: str) -> Column:
+    """Where an event stands in the log: structs compare field by field. Changes of lots come before those of shipments."""
+    place = KINDS.index(kind) if kind in KINDS else LOT_KINDS.index(kind) - len(LOT_KINDS)
+    return F.struct(F.col(time).alias("time"), F.lit(place).alias("kind"), F.col(key).cast("bigint").alias("id")).alias("event")
 
 
-def _batch_events(rows: DataFrame, kind: str, time: str) -> DataFrame:
+def batch_events(rows: DataFrame, kind: str, time: str) -> DataFrame:
     """``batch_id`` and ``event`` of every batch, at its earliest time."""
-    return rows.groupBy("batch_id").agg(F.min(time).alias("_time")).select("batch_id", _event(kind, "_time", "batch_id"))
+    return rows.groupBy("batch_id").agg(F.min(time).alias("_time")).select("batch_id", event(kind, "_time", "batch_id"))
 
 
-def _paste_lines(pastes: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of accepted sheets, and ``event`` and ``reason`` of every sheet."""
+def paste_lines(pastes: DataFrame, lots: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The lines of accepted sheets, and ``event`` and ``reason`` of every sheet. Without ``lots`` every lot counts as known."""
     sheets = paste_sheets(pastes)
     lines = freeze(normalize_dispatch_rows(sheets))
+    lots = lines.select("lot_no").distinct() if lots is None else lots
     times = pastes.groupBy("paste_id").agg(F.min("pasted_at").alias("_time"))
     verdicts = freeze(judge_pastes(sheets, lines, lots).join(times, "paste_id").select(
-        "paste_id", _event("paste", "_time", "paste_id"), "reason"))
+        "paste_id", event("paste", "_time", "paste_id"), "reason"))
     good = lines.join(verdicts.where("reason is null").select("paste_id", "event"), "paste_id").select(
         "event", "seq", F.lit(0).cast("bigint").alias("line_id"), "out_no", "lot_no",
         F.when(F.col("car_no") != F.lit(""), F.col("car_no")).alias("car_no"), ledger_quantity(F.col("out_qty")).alias("out_qty"))
@@ -60,7 +63,7 @@ def _paste_lines(pastes: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFra
 def _request_lines(requests: DataFrame, lots: DataFrame, shipments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lines of batches that only stock can still refuse, with the number asked for (``q``) and their lot's opening
     ``stock``, and ``event`` and ``reason`` of every batch."""
-    lines = request_flags(apply_batch_overrides(requests)).join(_batch_events(requests, "request", "requested_at"), "batch_id")
+    lines = request_flags(apply_batch_overrides(requests)).join(batch_events(requests, "request", "requested_at"), "batch_id")
     lines = lines.join(opening_stock(lines, lots, shipments), "lot_no", "left")
     invalid = F.col("no_lot") | F.col("no_slip") | F.col("no_plate") | F.col("bad_qty")
     reasons = ["invalid", "unknown_lot", "unknown_stock"]
@@ -73,7 +76,7 @@ def _request_lines(requests: DataFrame, lots: DataFrame, shipments: DataFrame) -
                        F.col("q").cast(QTY).alias("q"), "stock"), verdicts
 
 
-def _until_deleted(lines: DataFrame, deletions: DataFrame) -> DataFrame:
+def until_deleted(lines: DataFrame, deletions: DataFrame) -> DataFrame:
     """Appended ``lines`` with ``gone``: the first deletion of their slip after them, if any.
 
     A line with n deletions before it goes with number n + 1, so a running count and an equi-join find it.
@@ -91,13 +94,13 @@ def _until_deleted(lines: DataFrame, deletions: DataFrame) -> DataFrame:
     return found.select(*lines.columns, "gone").unionByName(never.select(*lines.columns, "gone"))
 
 
-def _edits(edits: DataFrame, opening: DataFrame) -> tuple[DataFrame, DataFrame]:
+def effective_edits(edits: DataFrame, opening: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What each edit batch makes of the opening lines still there, and ``event`` and ``reason`` of every batch.
 
     The first table has the line's ``id``, ``lot_no`` and ``gone``, its new plate and quantity, the ``change`` in quantity
     and whether anything ``changed``.
     """
-    events = _batch_events(edits, "edit", "edited_at")
+    events = batch_events(edits, "edit", "edited_at")
     verdicts = freeze(events.join(validate_edits(edits).select("batch_id", "reason"), "batch_id", "left"))
     good = edits.join(verdicts.where("reason is null").select("batch_id", "event"), "batch_id").where("id <> 0")
     last = good.groupBy("id", "event").agg(F.max_by(F.struct(*edited_values()), F.struct("edited_at", "seq")).alias("new"))
@@ -160,15 +163,15 @@ def replay_shipment_log(pastes: DataFrame, requests: DataFrame, edits: DataFrame
     ``outcomes`` has one row per event: ``time``, ``kind``, ``id``, ``applied``, ``reason`` (null if applied) and ``lines``,
     the number of lines it appended, changed or deleted.
     """
-    removals = deletes.select(_event("delete", "requested_at", "delete_id"), utrim("out_no").alias("out_no"))
+    removals = deletes.select(event("delete", "requested_at", "delete_id"), utrim("out_no").alias("out_no"))
     deletions = freeze(removals.where(~is_blank("out_no")))
     first = deletions.groupBy("out_no").agg(F.min("event").alias("gone"))
     opening = shipments.join(first, "out_no", "left")
 
-    pasted, paste_verdicts = _paste_lines(pastes, lots)
+    pasted, paste_verdicts = paste_lines(pastes, lots)
     asked, request_verdicts = _request_lines(requests, lots, shipments)
-    changes, edit_verdicts = _edits(edits, opening)
-    pasted, asked, changes = freeze(_until_deleted(pasted, deletions)), freeze(_until_deleted(asked, deletions)), freeze(changes)
+    changes, edit_verdicts = effective_edits(edits, opening)
+    pasted, asked, changes = freeze(until_deleted(pasted, deletions)), freeze(until_deleted(asked, deletions)), freeze(changes)
 
     removed = opening.where("gone is not null")
     certain = reduce(DataFrame.unionByName, [

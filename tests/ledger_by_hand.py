@@ -1,4 +1,4 @@
-"""A shipment ledger changed one event at a time in plain Python, as the clerks' forms do it; slow on purpose."""
+"""Both ledgers changed one event at a time in plain Python, as the clerks' forms do it; slow on purpose."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from tests.brute import NUMBER, dec9, normalize_paste, strict, trim, trim_bom
+from tests.brute import (NUMBER, RECEIPT_REQUIRED, dec9, normalize_paste, parse_upload, receipt_columns, receipt_rows, strict, strict0, trim,
+                         trim_bom)
+
+ATTRIBUTES = ["vessel_name", "owner_name", "cargo_no", "bl_no", "maker", "cargo_type", "steel_type", "size", "bundle_qty", "mt_weight"]
 
 
 def tenths(q: Decimal) -> Decimal:
@@ -34,13 +37,61 @@ def request_line(r: dict) -> dict:
             "q": strict(trim_bom(r["out_qty"] or ""), comma=False), "order": (r["seq"], r["line_id"])}
 
 
-def replay(pastes, requests, edits, deletes, lots, shipments):
-    """``(ledger, outcomes)``: lines by id, and (kind, id) -> (applied, reason, lines)."""
-    events = [((p["pasted_at"], 0, p["paste_id"]), p) for p in pastes]
+def receive(body: str, now, lots: dict) -> str | None:
+    """Apply one receipt upload, row by row, or return why it is refused."""
+    parsed = parse_upload(body)
+    if not parsed["ok"]:
+        return parsed["reason"]
+    cols = receipt_columns(parsed["headers"])
+    if any(cols[f] is None for f in RECEIPT_REQUIRED):
+        return "missing_columns"
+    for field, declared in (("bundle_qty", "qty"), ("mt_weight", "wt")):
+        cells = [r[cols[field]] if r and cols[field] < len(r) else None for r in parsed["rows"]]
+        if abs(sum(map(strict0, cells)) - parsed[declared]) > Decimal("0.0001"):
+            return "control_totals"
+    before = {k: x["unit_wt"] for k, x in lots.items()}
+    for r in receipt_rows(parsed, cols):
+        lot = lots.setdefault(r["lot_no"], {"lot_no": r["lot_no"], "date_at": now})
+        lot.update({a: r[a] for a in ATTRIBUTES})
+        lot["unit_wt"] = r["unit_wt"] if cols["unit_wt"] is not None else before.get(r["lot_no"], Decimal(0))
+    return None
+
+
+def change_lot(c: dict, now, lots: dict, ledger: dict) -> str:
+    k, new = c["lot_no"], c["new_lot_no"]
+    if c["action"] == "insert":
+        if k in lots:
+            return "duplicate"
+        if not trim(k or "") or any(c[x] is None for x in ("vessel_name", "owner_name", "bl_no", "maker")):
+            return "null_required"
+        lots[k] = {"lot_no": k, **{a: c[a] for a in ATTRIBUTES}, "unit_wt": c["unit_wt"] or Decimal(0), "date_at": now}
+    elif c["action"] == "update" and k in lots:
+        lots[k].update({a: c[a] for a in ATTRIBUTES})
+    elif c["action"] == "delete":
+        if not trim(k or "") or k not in lots:
+            return "unknown" if trim(k or "") else "blank"
+        if any(s["lot_no"] == k for s in ledger.values()):
+            return "referenced"
+        del lots[k]
+    elif c["action"] == "rename" and k in lots:
+        if not trim(new or "") or new in lots:
+            return "collision"
+        lots[new] = {**lots.pop(k), "lot_no": new}
+        for s in ledger.values():
+            s["lot_no"] = new if s["lot_no"] == k else s["lot_no"]
+    else:
+        return "unknown" if c["action"] in ("update", "rename") else "ignored"
+    return "applied"
+
+
+def replay(pastes, requests, edits, deletes, lots, shipments, uploads=(), changes=()):
+    """``(ledger, outcomes, lots)``: lines by id, (kind, id) -> (applied, reason, lines), and lots by key."""
+    events = [((u["uploaded_at"], -2, u["upload_id"]), u) for u in uploads] + [((c["changed_at"], -1, c["change_id"]), c) for c in changes]
+    events += [((p["pasted_at"], 0, p["paste_id"]), p) for p in pastes]
     events += [((t, 1, b), rs) for (t, b), rs in by_batch(requests, "requested_at").items()]
     events += [((t, 2, b), rs) for (t, b), rs in by_batch(edits, "edited_at").items()]
     events += [((d["requested_at"], 3, d["delete_id"]), d) for d in deletes]
-    bundles = {x["lot_no"]: x["bundle_qty"] for x in lots}
+    lots = {x["lot_no"]: dict(x) for x in lots}
     ledger = {s["id"]: dict(s) for s in shipments}
     opening, next_id, outcomes = set(ledger), max(ledger, default=0) + 1, {}
 
@@ -53,7 +104,13 @@ def replay(pastes, requests, edits, deletes, lots, shipments):
 
     for (now, kind, key), e in sorted(events, key=lambda x: x[0]):
         reason, lines = None, 0
-        if kind == 0:
+        bundles = {k: x["bundle_qty"] for k, x in lots.items()}
+        if kind == -2:
+            reason = receive(e["body"], now, lots)
+        elif kind == -1:
+            reason = change_lot(e, now, lots, ledger)
+            reason = None if reason == "applied" else reason
+        elif kind == 0:
             _, missing, rows = normalize_paste(e["body"])
             if missing or not rows or any(r["lot_no"] not in bundles for r in rows):
                 reason = "missing_columns" if missing else "no_lines" if not rows else "unknown_lots"
@@ -101,5 +158,5 @@ def replay(pastes, requests, edits, deletes, lots, shipments):
             lines = len(gone)
             for i in gone:
                 del ledger[i]
-        outcomes[["paste", "request", "edit", "delete"][kind], key] = (reason is None, reason, lines)
-    return ledger, outcomes
+        outcomes[["upload", "lot_change", "paste", "request", "edit", "delete"][kind + 2], key] = (reason is None, reason, lines)
+    return ledger, outcomes, lots

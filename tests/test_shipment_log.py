@@ -11,9 +11,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators import shipment_log
+from lotledger.operators import shipment_log, warehouse_log
 from lotledger.plans import shipment_log as plans
-from lotledger.sources.tables import SHIPMENT_COLUMNS, read_lots, read_shipments, read_table
+from lotledger.sources.tables import LOT_COLUMNS, SHIPMENT_COLUMNS, conform, read_lots, read_shipments, read_table
 from tests import ledger_by_hand
 
 LOG = ["dispatch_pastes", "dispatch_requests", "shipment_edits", "slip_deletes"]
@@ -27,7 +27,7 @@ def rows(df):
 
 def assert_equal(result, tables):
     ledger, outcomes = result
-    lines, verdicts = ledger_by_hand.replay(*map(rows, tables))
+    lines, verdicts, _ = ledger_by_hand.replay(*map(rows, tables))
     assert {(o.kind, o.id): (o.applied, o.reason, o.lines) for o in outcomes.collect()} == verdicts
     found = {r["id"]: r for r in rows(ledger)}
     assert ledger.count() == len(found) and found == lines
@@ -72,6 +72,40 @@ def test_scarce_stock(spark, seed):
     assert_equal(shipment_log.replay_shipment_log(*tables), tables)
 
 
+def assert_both_equal(result, tables, uploads, changes):
+    lots, lines, outcomes = result
+    want_lines, verdicts, want_lots = ledger_by_hand.replay(*map(rows, [*tables, uploads, changes]))
+    assert {(o.kind, o.id): (o.applied, o.reason) for o in outcomes.collect()} == {k: v[:2] for k, v in verdicts.items()}
+    assert {r["lot_no"]: r for r in rows(lots)} == want_lots and lots.count() == len(want_lots)
+    assert {r["id"]: r for r in rows(lines)} == want_lines and lines.count() == len(want_lines)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_both_ledgers_equal_one_event_after_the_other(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    tables = [read_table(spark, base, t) for t in LOG] + [read_lots(spark, base), read_shipments(spark, base)]
+    assert_both_equal(plans.replay_warehouse_log_with_outcomes(spark, base), tables, read_table(spark, base, "receipt_uploads"),
+                      read_table(spark, base, "lot_changes"))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_lots_come_go_and_change_their_keys(spark, seed):
+    *log, lots, opening = made_up(spark, seed)
+    r = random.Random(seed + 50)
+    at, keys = (lambda: START + timedelta(minutes=r.randint(0, 90))), ["A", "B", "C", "D", "E", "F", "G"]
+    kinds = [("change_id", "bigint"), ("changed_at", "timestamp_ntz"), ("action", "string"), ("new_lot_no", "string"), *LOT_COLUMNS]
+    named = "change_id long, changed_at timestamp_ntz, action string, lot_no string, new_lot_no string, vessel_name string, owner_name string, bl_no string, maker string, bundle_qty int"
+    changes = [(i, at(), r.choice(["insert", "update", "delete", "rename", "rename", "other"]), r.choice([*keys, None]), r.choice([*keys, " "]), "v",
+                r.choice(["o", "o", None]), "b", "m", r.choice([5, 20, 40, None])) for i in range(30)]
+    changes = conform(spark.createDataFrame(changes, named), kinds)
+    rows_of = lambda: [[r.choice(keys), "v", "o", str(r.choice([3, 30])), "1"] for _ in range(r.randint(1, 3))]
+    bodies = [(i, at(), {"headers": ["LOT", "선명", "화주", "수량", "중량"] + ["단위중량"] * (i % 2), "rows": [x + ["0.5"] * (i % 2) for x in rows_of()]}) for i in range(8)]
+    bodies = [(i, t, json.dumps({**b, "totalQty": sum(int(x[3]) for x in b["rows"]), "totalWeight": len(b["rows"]) + (i == 3)})) for i, t, b in bodies]
+    uploads = spark.createDataFrame(bodies, "upload_id long, uploaded_at timestamp_ntz, body string")
+    lots = conform(lots, LOT_COLUMNS)
+    assert_both_equal(warehouse_log.replay_warehouse_log(uploads, changes, *log, lots, opening), [*log, lots, opening], uploads, changes)
+
+
 def test_json_bodies_and_an_empty_log(spark):
     pastes, requests, edits, deletes, lots, opening = made_up(spark, 9)
     body = lambda fields: F.to_json(F.struct(F.array_sort(F.collect_list(F.struct("seq", *fields))).alias("rows"))).alias("body")
