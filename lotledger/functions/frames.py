@@ -49,10 +49,10 @@ def normalize_date_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def derive_slip_numbers(df: DataFrame, date_col: str, no_col: str, out: str = "out_no") -> DataFrame:
     """Slip number: the cleaned date followed by the trimmed number, zero-padded to at least 4 (never cut)."""
-    date_part = F.translate(utrim_bom(F.coalesce(F.col(date_col), F.lit(""))), "-/", "")
-    no = utrim_bom(F.coalesce(F.col(no_col), F.lit("")))
-    no = F.when(F.char_length(no).between(1, 3), F.lpad(no, 4, "0")).otherwise(no)
-    return df.withColumn(out, F.concat(date_part, no))
+    number = utrim_bom(F.coalesce(F.col(no_col), F.lit("")))
+    number = F.when(F.char_length(number).between(1, 3), F.lpad(number, 4, "0")).otherwise(number)
+    dated = normalize_date_columns(df.withColumn("_day", F.coalesce(F.col(date_col), F.lit(""))), ["_day"])
+    return dated.withColumn(out, F.concat("_day", number)).drop("_day")
 
 
 def format_report_columns(df: DataFrame, spec: dict[str, str]) -> DataFrame:

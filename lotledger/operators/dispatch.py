@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import frames
 from ..functions.ordering import running_sum, with_position, with_runs
 from ..functions.text import day_prefix, slip_date, space_trim, strip_ws, utrim
 
 LINE_COLUMNS = ["id", "out_no", "lot_no", "car_no", "out_qty", "out_date"]
-DAY_SHIFT = "주간"  # day shift, 05:00 to 17:59
-NIGHT_SHIFT = "야간"  # night shift
 
 
 def shipped_weight(qty: F.Column, unit_wt: F.Column) -> F.Column:
@@ -125,10 +124,8 @@ def missing_vehicle_lines(shipments: DataFrame) -> DataFrame:
 
 
 def tag_work_shift(shipments: DataFrame, ts_col: str = "out_date") -> DataFrame:
-    """Day shift for hours 05 to 17 of the save time, night otherwise."""
-    hour = F.hour(ts_col)
-    shift = F.when(hour.between(5, 17), F.lit(DAY_SHIFT)).otherwise(F.lit(NIGHT_SHIFT))
-    return shipments.select("id", ts_col, shift.alias("shift"))
+    """Every line's save time with the work shift it falls into."""
+    return frames.tag_work_shift(shipments, ts_col).select("id", ts_col, "shift")
 
 
 def _lot_weights(lots: DataFrame, *cols: F.Column) -> DataFrame:

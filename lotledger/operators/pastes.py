@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.frames import derive_slip_numbers
 from ..functions.ordering import freeze, running_sum, with_position
 from ..functions.partitioning import keep_rows, spread
 from ..functions.text import WS_CLASS, parse_leading, utrim_bom
@@ -101,11 +102,6 @@ def _cell(idx: F.Column) -> F.Column:
     return F.coalesce(F.get(F.col("cells"), idx), F.lit(""))
 
 
-def _number_part(cell: F.Column) -> F.Column:
-    t = utrim_bom(cell)
-    return F.when(F.char_length(t).between(1, 3), F.lpad(t, 4, "0")).otherwise(t)
-
-
 def _leading(cell: F.Column) -> F.Column:
     return F.coalesce(parse_leading(cell).try_cast(NUM28), F.lit(0).cast(NUM28))
 
@@ -117,11 +113,10 @@ def normalize_dispatch_rows(sheets: DataFrame) -> DataFrame:
     """
     ok = sheets.withColumn("lines", F.when(F.size("missing") == F.lit(0), F.col("lines")))
     rows = explode_lines(ok, ["paste_id", "cols"])
-    date_part = F.translate(utrim_bom(_cell(F.col("cols.date"))), "-/", "")
-    out_no = F.concat(date_part, _number_part(_cell(F.col("cols.number"))))
+    rows = derive_slip_numbers(rows.withColumns({"_date": _cell(F.col("cols.date")), "_no": _cell(F.col("cols.number"))}), "_date", "_no")
     text = [utrim_bom(_cell(F.col(f"cols.{f}"))).alias(f) for f in TEXT_FIELDS]
     parsed = rows.select(
-        "paste_id", "seq", out_no.alias("out_no"), *text,
+        "paste_id", "seq", "out_no", *text,
         _leading(_cell(F.col("cols.out_qty"))).alias("out_qty"),
         _leading(_cell(F.col("cols.inout_wt"))).alias("inout_wt"),
     )

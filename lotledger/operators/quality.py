@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.frames import clean_text_columns, parse_number_columns
 from ..functions.text import utrim
 
 LOT_REQUIRED = ["vessel_name", "owner_name", "bl_no", "maker", "unit_wt", "date_at"]
@@ -99,3 +100,24 @@ def key_case_conflicts(lots: DataFrame, shipments: DataFrame) -> DataFrame:
         )
         .where(F.size("variants") >= F.lit(2))
     )
+
+
+TYPED_LOT_FIELDS = ["vessel_name", "owner_name", "cargo_no", "bl_no", "maker", "cargo_type", "steel_type", "size"]
+
+
+def untidy_lot_text(lots: DataFrame) -> DataFrame:
+    """Lot texts that cleaning would change, one row per lot and column: padded values, and blank ones that should be NULL."""
+    cleaned = clean_text_columns(lots.select("lot_no", *TYPED_LOT_FIELDS, F.struct(*TYPED_LOT_FIELDS).alias("_typed")), TYPED_LOT_FIELDS, blank=None)
+    found = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_typed.{c}")), F.struct(
+        F.lit(c).alias("field"), F.col(f"_typed.{c}").alias("value"), F.col(c).alias("cleaned"))) for c in TYPED_LOT_FIELDS])
+    return cleaned.select("lot_no", F.explode(F.array_compact(found)).alias("f")).select("lot_no", "f.*")
+
+
+def ambiguous_quantities(requests: DataFrame) -> DataFrame:
+    """Request lines whose typed quantity is one number as a whole cell and another by its leading digits, such as ``5t``.
+
+    The request form takes the first reading and the edit page the second, so these lines are worth asking about.
+    """
+    typed = requests.select("line_id", "batch_id", "out_qty", F.col("out_qty").alias("whole"), F.col("out_qty").alias("leading"))
+    read = parse_number_columns(parse_number_columns(typed, ["whole"]), ["leading"], mode="prefix")
+    return read.where(F.col("whole") != F.col("leading"))

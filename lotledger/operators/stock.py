@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.frames import format_report_columns
 from ..functions.ordering import with_position
 from ..functions.text import utrim
 
@@ -187,10 +188,5 @@ def export_lots_json(lots: DataFrame) -> DataFrame:
 
 def stock_report_text(report: DataFrame) -> DataFrame:
     """The stock report as export text: one decimal for bundles, minute-precision times."""
-    return report.select(
-        "pos", "lot_no",
-        F.col("in_qty").cast("decimal(38,1)").cast("string").alias("in_qty"),
-        F.col("out_sum").cast("decimal(38,1)").cast("string").alias("out_sum"),
-        F.col("stock_qty").cast("decimal(38,1)").cast("string").alias("stock_qty"),
-        F.coalesce(F.date_format("last_out_date", "yyyy-MM-dd HH:mm"), F.lit("")).alias("last_out"),
-    )
+    text = format_report_columns(report, {"in_qty": "qty", "out_sum": "qty", "stock_qty": "qty", "last_out_date": "minute"})
+    return text.select("pos", "lot_no", "in_qty", "out_sum", "stock_qty", F.col("last_out_date").alias("last_out"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dispatch as ops
 from ..operators import quality
-from ..sources.tables import read_lots, read_shipments
+from ..sources.tables import read_lots, read_shipments, read_table
 from .sqltext import slip_date, strip_ws, trim_ws
 
 REPORT_DAY = "2025-06-30"
@@ -302,3 +302,13 @@ def key_case_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Lot keys that differ only by case or spacing."""
     shipments, lots = _inputs(spark, base)
     return quality.key_case_conflicts(lots, shipments)
+
+
+def untidy_lot_text(spark: SparkSession, base: str) -> DataFrame:
+    """Lot texts that are padded or blank."""
+    return quality.untidy_lot_text(read_lots(spark, base))
+
+
+def ambiguous_quantities(spark: SparkSession, base: str) -> DataFrame:
+    """Request lines whose quantity reads differently as a whole and by its leading number."""
+    return quality.ambiguous_quantities(read_table(spark, base, "dispatch_requests"))

@@ -16,7 +16,7 @@ from ..operators import pastes as paste_ops
 from ..sources import sinks
 from ..sources.tables import LOT_NAMES, SHIPMENT_NAMES, read_lots, read_shipments, read_table
 from .pastes import last_shipment_id
-from .shipment_log import replay_shipment_log_with_outcomes
+from .shipment_log import replay_shipment_log_with_outcomes, replay_warehouse_log_with_outcomes
 
 NOW = "2026-01-01 00:00:00"
 
@@ -210,6 +210,13 @@ def replay_shipment_log_job(spark: SparkSession, base: str, store: str) -> dict:
     return {"shipments": _write_shipments(ledger, store), "events": events}
 
 
+def replay_warehouse_log_job(spark: SparkSession, base: str, store: str) -> dict:
+    """Replay all that the warehouse was ever sent on both ledgers; write both and every event's outcome."""
+    lots, shipments, outcomes = replay_warehouse_log_with_outcomes(spark, base)
+    events = sinks.append_run(outcomes, f"{store}/warehouse_outcomes")[1]
+    return {"lots": _write_lots(lots, store), "shipments": _write_shipments(shipments, store), "events": events}
+
+
 def remove_double_imports_job(spark: SparkSession, base: str, store: str) -> dict:
     """Write the shipment ledger without the lines of imports that were saved twice; a second run removes nothing."""
     ships = current_shipments(spark, base, store)

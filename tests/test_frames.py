@@ -6,6 +6,8 @@ from datetime import datetime
 from decimal import Decimal as D
 
 from lotledger.functions import frames
+from lotledger.operators import quality
+from lotledger.sources.tables import LOT_COLUMNS, conform
 from lotledger.sources.uploads import read_record_batches
 
 
@@ -55,3 +57,10 @@ def test_record_batches(spark):
     assert got == [(1, 1, 5, "12가 3456", "2", None), (1, 2, 6, None, None, None),
                    (2, None, None, None, None, "empty"), (3, None, None, None, None, "empty"),
                    (4, None, None, None, None, "empty")]
+
+
+def test_untidy_text_and_ambiguous_quantities(spark):
+    lots = conform(spark.createDataFrame([("K", " O", "", "m"), ("L", "O", None, "m\u3000")], "lot_no string, owner_name string, size string, maker string"), LOT_COLUMNS)
+    assert sorted(map(tuple, quality.untidy_lot_text(lots).collect())) == [("K", "owner_name", " O", "O"), ("K", "size", "", None), ("L", "maker", "m\u3000", "m")]
+    typed = spark.createDataFrame([(1, 1, "5t"), (2, 1, " 1,200 "), (3, 1, None), (4, 1, "x"), (5, 1, "0t")], "line_id long, batch_id long, out_qty string")
+    assert [tuple(r) for r in quality.ambiguous_quantities(typed).collect()] == [(1, 1, "5t", D(0), D(5))]
