@@ -22,8 +22,8 @@ _OTHER, _LETTER, _DIGIT, _SPACE = range(4)
 @functools.cache
 def _kinds() -> np.ndarray:
     """The kind of every code point."""
-    group = {"L": _LETTER, "N": _DIGIT}
-    kinds = np.array([group.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(0x110000)], np.uint8)
+    groups = np.frombuffer("".join(map(unicodedata.category, map(chr, range(0x110000)))).encode(), np.uint8)[::2]
+    kinds = np.where(groups == ord("L"), _LETTER, np.where(groups == ord("N"), _DIGIT, _OTHER)).astype(np.uint8)
     kinds[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _SPACE
     return kinds
 

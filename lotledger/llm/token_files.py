@@ -22,6 +22,7 @@ from lotledger.llm.id_coder import decode_block, encode_block
 from lotledger.llm.pieces import PieceTable, split
 
 BLOCK_IDS = 1 << 20
+_LINES = 1000
 
 
 @functools.cache
@@ -34,6 +35,25 @@ def _encoder(definition: str) -> tuple:
     return tokenizer, PieceTable(1 << 20)
 
 
+def _encode_pieces(names: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the pieces, how many ids each then has, and all ids end to end.
+
+    A line break stands apart from any piece with letters, digits or marks, so many of these are encoded as lines of one text.
+    """
+    white = np.array([name.isspace() for name in names], bool)
+    mark = tokenizer.encode("\n", add_special_tokens=False).ids[0]
+    ids, sizes, words = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], np.flatnonzero(~white)
+    for at in range(0, len(words), _LINES):
+        text = "\n".join(names[i] for i in words[at:at + _LINES]) + "\n"
+        found = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        sizes.append(np.diff(np.flatnonzero(found == mark), prepend=-1) - 1)
+        ids.append(found[found != mark])
+    for i in np.flatnonzero(white):
+        ids.append(np.array(tokenizer.encode(names[i], add_special_tokens=False).ids, np.int32))
+        sizes.append(np.array([len(ids[-1])]))
+    return np.r_[words, np.flatnonzero(white)], np.concatenate(sizes), np.concatenate(ids)
+
+
 def _encode(texts: list[str], definition: str) -> Iterator[np.ndarray]:
     """The ids of each text. A byte-level tokenizer encodes pieces on their own, so each different one is encoded once."""
     tokenizer, table = _encoder(definition)
@@ -46,9 +66,8 @@ def _encode(texts: list[str], definition: str) -> Iterator[np.ndarray]:
             fresh, at = np.unique(keys, return_index=True)
             new = np.arange(len(keys))
         names = [text[a:b] for a, b in zip(starts[new[at]].tolist(), ends[new[at]].tolist())]
-        coded = [e.ids for e in tokenizer.encode_batch_fast(names, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        table.add(fresh, sizes, np.fromiter((i for ids in coded for i in ids), np.int32, int(sizes.sum())))
+        order, sizes, ids = _encode_pieces(names, tokenizer)
+        table.add(fresh[order], sizes, ids)
         ids, sizes = table.ids_of(table.find(keys))
         cuts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
         ends_of = np.r_[0, np.cumsum(sizes)][np.r_[cuts, len(owner)]]
@@ -61,7 +80,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, folder:
     """Encode every ``text`` of ``docs`` and return the new folder of token files.
 
     ``tokenizer`` is the file of a byte-level tokenizer. ``end_id`` follows every document; a null
-    text has no other id. The folder is made below ``folder``, or below the session's checkpoint folder.
+    text has no other id. Repeated rows are written each time, and a long text goes whole into one block. The folder is made below ``folder``, or below the session's checkpoint folder.
     """
     spark = docs.sparkSession
     definition = spark.read.option("wholetext", True).text(tokenizer).first()[0]
