@@ -27,8 +27,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's line-first quality counts and verdict."""
-    return quality.clean_lines(_read(spark, folder, "documents")).drop("cleaned")
+    """Every document's line-first quality counts, its verdict and the text without failing lines."""
+    return quality.clean_lines(_read(spark, folder, "documents"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,21 +128,29 @@ def with_sizes(docs: DataFrame) -> DataFrame:
     return docs.withColumn("nth", F.row_number().over(Window.partitionBy("doc_id").orderBy("nth")))
 
 
-def mix_documents(docs: DataFrame, **options) -> DataFrame:
+def mix_documents(docs: DataFrame, shard_column: str | None = None, **options) -> DataFrame:
     """The mix itself: a row of the columns of ``docs`` for every passage taken, with its part of ``text``.
 
     Passages keep the white space before their words. ``options`` are those of :func:`plan_mix`.
-    ``n_chars``, if there, is the passage's length. An empty table gives an empty mix.
+    ``n_chars``, if there, is the passage's length. An empty table gives an empty mix. ``shard_column`` names
+    a further column for the output shard that each passage was drawn into.
     """
-    sized = with_sizes(docs)
+    own = docs.select("doc_id", "source", "text", F.struct("*").alias("_row"))
     plan = plan_mix(with_sizes(docs.select("doc_id", "source", "text")), **options)
     plan = plan.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("nth").alias("_nth"), "passages")
-    rows = sized.join(plan, F.expr("doc_id <=> _id and nth = _nth")).withColumn(
+    rows = with_sizes(own).join(plan, F.expr("doc_id <=> _id and nth = _nth")).withColumn(
         "_words", F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     )
-    texts = F.transform("passages", lambda p: F.array_join(
-        F.slice("_words", (p["start"] + 1).cast("int"), p["words"].cast("int")), ""))
-    rows = rows.withColumn("text", F.explode(texts))
+    passages = F.transform("passages", lambda p: F.struct(p["shard"].alias("shard"), F.array_join(
+        F.slice("_words", (p["start"] + 1).cast("int"), p["words"].cast("int")), "").alias("text")))
+    rows = rows.select("_row", F.explode(passages).alias("_passage"))
+    changed = {"text": F.col("_passage.text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+        changed["n_chars"] = F.length("_passage.text").cast(docs.schema["n_chars"].dataType)
+    columns = [changed.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns]
+    return rows.select(*columns, *([F.col("_passage.shard").alias(shard_column)] if shard_column else []))
+
+
+def write_shards(docs: DataFrame, folder: str, **options) -> None:
+    """Write the mix of ``docs`` into the new ``folder``, with a sub-folder for each output shard as drawn."""
+    mix_documents(docs, shard_column="shard", **options).write.partitionBy("shard").parquet(folder)

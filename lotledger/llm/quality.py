@@ -20,6 +20,8 @@ BOILERPLATE = (
 )
 SAME_WORD_AGAIN = r"(?<!\S)(\S++)(?:\s\1){7}(?!\S)"
 NAVIGATION = r"[^|»›•>]\s?[|»›•>]\s[^|»›•>]+[|»›•>]\s[^|»›•>]+[|»›•>]\s"
+MENU_ENTRY = r"^\s*(?:\S+\s+){0,2}\S*[\p{L}\p{N}]\s*$"  # up to three words without a mark at the end
+MENU_CHARACTERS = 30
 WINDOW = 5
 
 
@@ -29,14 +31,14 @@ def words_of(text: Column) -> Column:
 
 
 def fails(line: Column, max_marks_percent: int = 12) -> Column:
-    """True for a line to remove: too many marks for prose, a row of links, or boilerplate.
+    """True for a line to remove: too many marks for prose, a link or a row of them, or boilerplate.
 
     Marks are all characters but letters, their accents, digits and white space.
     """
     marks = F.length(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s]+", ""))
     return (
         (100 * marks > max_marks_percent * F.length(line))
-        | line.rlike(NAVIGATION) | line.rlike(SAME_WORD_AGAIN) | line.rlike(BOILERPLATE)
+        | ((F.length(line) <= MENU_CHARACTERS) & line.rlike(MENU_ENTRY)) | line.rlike(NAVIGATION) | line.rlike(SAME_WORD_AGAIN) | line.rlike(BOILERPLATE)
     )
 
 
@@ -82,7 +84,8 @@ def clean_lines(docs: DataFrame, min_words: int = 10, max_repeat_percent: int =
     ``n_repeat_words`` are longs. ``base_failed`` holds for fewer than ``min_words``
     words or more than ``max_repeat_percent`` of them repeated; ``kept`` is false then,
     and where over ``max_lost_percent`` of the characters stand in failing lines. A null
-    text counts as empty and fails; repeated rows are judged alike; other columns are ignored.
+    text counts as empty and fails; repeated rows are judged alike; other columns are ignored. Texts are judged whole,
+    so a task needs several times the memory of its longest one.
     """
     staged = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     staged = _repeated_words(staged.withColumn("words", words_of(F.col("text"))))

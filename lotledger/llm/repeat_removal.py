@@ -111,6 +111,9 @@ def _strings(docs: DataFrame) -> DataFrame:
             for doc_id, text, ranges in zip(*batch.columns):
                 data, ranges = np.frombuffer(text.as_buffer(), np.uint8), ranges.values
                 for start, size in zip(np.asarray(ranges.field("start")).tolist(), np.asarray(ranges.field("size")).tolist()):
+                    size = min(size, len(data) - LENGTH + 1 - start)
+                    if size <= 0:  # the range is that of another row with this id
+                        continue
                     spans, place = _Spans(data[start:start + size + LENGTH - 1]), np.arange(size)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(spans.hash(place, LENGTH).view(np.int64)), pa.array(spans.hash(place, LENGTH // 2).view(np.int64)),
@@ -143,7 +146,8 @@ def remove_seen(docs: DataFrame) -> DataFrame:
     """``docs`` without the bytes that lie in strings seen before.
 
     ``kept`` (binary) takes the place of ``text``; ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs)
-    are added. A null text counts as empty. ``doc_id`` should be unique: rows that share one count as one document.
+    are added. A null text counts as empty, and long ones are handled in parts. ``doc_id`` should be unique: rows that
+    share one count as one document.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "_runs")
     runs = seen_before(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("_runs")).withColumnRenamed("doc_id", "_id")

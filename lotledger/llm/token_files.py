@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, folder:
     text has no other id. Repeated rows are written each time, and a long text goes whole into one block. The folder is made below ``folder``, or below the session's checkpoint folder.
     """
     spark = docs.sparkSession
-    definition = spark.read.option("wholetext", True).text(tokenizer).first()[0]
+    definition = spark.read.text(tokenizer, wholetext=True).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, held, size, number = [], [], 0, 0

@@ -155,13 +155,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 5000) -> Model:
     order = [F.xxhash64("doc_id"), "doc_id"]
     picked = [known.where(F.col("toxic") == c).orderBy(*order).limit(max_labelled // 2) for c in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    rows = sorted(sample.select("doc_id", "text", "toxic").collect(), key=lambda r: (r.doc_id, r.text or ""))
+    # Repeated ids must not raise the number of texts.
+    sample = sample.groupBy("doc_id").agg(F.min(F.struct(F.coalesce("text", F.lit("")).alias("text"), "toxic")).alias("row")).select("doc_id", "row.*")
+    rows = sorted(sample.collect(), key=lambda r: r.doc_id)
     prior = (counts.get(1, 0) + 1) / (counts.get(0, 0) + counts.get(1, 0) + 2)
     return train([r.text for r in rows], [r.toxic for r in rows], prior)
 
 
 def with_scores(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score`` (double): the probability that the text is toxic. Null texts count as empty."""
+    """``docs`` with ``score`` (double): the probability that the text is toxic. Null texts count as empty, long ones are read in parts."""
     docs = docs.drop("score")
     place = docs.columns.index("text")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.ordering import checkpoint_dir, freeze
 
-MAGIC = "WARC/1.1\r\n"
+MAGIC = "WARC/1."  # and the minor version: 0 or 1
 _SMALL = 1_000_000  # rows to broadcast at most
 _PLACE = "file string, block long, near long, size long"
 _CONTENT = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, url string"
@@ -39,7 +39,8 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "202
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) and return the new folder.
 
     The payload is the html in UTF-8, empty for null. Of equal payloads, the one with the
-    smallest ``page_id`` becomes a response record and each other one a revisit without the payload.
+    smallest ``page_id`` becomes a response record and each other one a revisit without the payload. Rows that share
+    a ``page_id`` have a record each. A payload is one string, so it can have 2 GB at most.
     The folder is made below ``folder``, or below the session's checkpoint folder.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
@@ -47,17 +48,17 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "202
     marked = pages.withColumn("digest", _digest(F.col("html")))
     copies = marked.select("page_id", "digest")
     first = copies.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = copies.join(first, "digest").where("page_id <> first").select("page_id", "first").distinct()
+    revisits = copies.join(first, "digest").where("page_id <> first").select("page_id", "digest", "first").distinct()
     revisits = freeze(revisits)
-    if revisits.count() <= _SMALL:  # two numbers a row; more are joined by shuffling the pages
+    if revisits.count() <= _SMALL:  # two numbers and a digest a row; more are joined by shuffling the pages
         revisits = F.broadcast(revisits)
-    marked = marked.join(revisits, "page_id", "left")
+    marked = marked.join(revisits, ["page_id", "digest"], "left")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
                     F.octet_length("html"), F.lit("\r\n\r\n"))
     again = F.col("first").isNotNull()
     block = F.when(again, http).otherwise(F.concat(http, F.col("html")))
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7f]", "")
-    line = [F.lit(MAGIC + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
+    line = [F.lit(MAGIC + "1\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
             F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id"), F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), url,
             F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\nContent-Type: application/http; msgtype=response"),
             F.when(again, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -88,7 +89,7 @@ def _parse(piece: bytes) -> dict:
     """``reach``: the size of the record that ``piece`` (which follows a magic) declares; its content if all of it is there."""
     head, found, rest = piece.partition(b"\r\n\r\n")
     size = re.search(rb"(?m)^Content-Length: *(\d+)\r?$", head)
-    if not found or not size or not head.startswith(b"WARC-"):
+    if not found or not size or not re.match(rb"[01]\r\nWARC-", head):
         return {}
     length = int(size[1])
     whole = _record(head, rest[:length]) if len(rest) >= length else {}

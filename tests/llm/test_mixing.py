@@ -3,6 +3,18 @@
 from lotledger.llm import mixing
 
 
+def test_shards_hold_what_was_drawn_and_own_columns_stay(spark, scratch_dir):
+    rows = [(i, f"s{i % 2}", " ".join(f"w{i}x{k}" for k in range(40)), "mine", 7, None) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size string, passages int, nth string")
+    mixing.write_shards(docs, f"{scratch_dir}/mix", block_words=10, shards=5)
+    written = spark.read.parquet(f"{scratch_dir}/mix")
+    plan = mixing.plan_mix(mixing.with_sizes(docs), block_words=10, shards=5).collect()
+    drawn = sorted((p.shard, r.doc_id, p.words) for r in plan for p in r.passages)
+    assert sorted((r.shard, r.doc_id, len(r.text.split())) for r in written.collect()) == drawn and len({d[0] for d in drawn}) == 5
+    assert {(r["size"], r.passages, r.nth) for r in written.collect()} == {("mine", 7, None)}
+    assert mixing.mix_documents(docs.where("false")).count() == 0
+
+
 def test_targets_limits_and_passages(spark):
     rows = [(i, f"s{i % 4}" if i % 5 else None, " ".join(f"w{i}x{k}" for k in range(i * 7 % 90)), 0) for i in range(120)]
     rows += [(500, "s1", None, 0), (501, "s1", "", 0), (3, "s3", rows[3][2], 0)]

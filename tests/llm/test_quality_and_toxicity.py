@@ -12,7 +12,7 @@ def test_counts_and_verdicts(spark):
     words = [f"word{i}" for i in range(40)]
     prose = " ".join(r.sample(words, 30)) + "."
     texts = [None, "", " \n ", prose, prose + "\n" + prose, "a b c d e " * 6, "Home | News | Sport | Money | More |\n" * 5 + "One line of text stays here.",
-             "A#B $c %d &e |f <g> *h\x0bi\x85j k l m n o", prose + "\nClick here for all rights reserved."]
+             "Home\nNews\nAbout us\nContact\nSport today\nMoney\nWeather\nTravel\nOne line of text stays here.", "A#B $c %d &e |f <g> *h\x0bi\x85j k l m n o", prose + "\nClick here for all rights reserved."]
     texts += [" ".join(r.choice(words[:6]) for _ in range(r.randint(1, 60))) for _ in range(30)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, words string")
     got = {x.doc_id: x for x in quality.clean_lines(docs).collect()}
@@ -26,8 +26,8 @@ def test_counts_and_verdicts(spark):
         assert (x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words) == (
             len(own), sum(map(len, own)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again))
         assert x.base_failed == (len(own) < 10 or 100 * len(again) > 20 * len(own))
-    assert got[3].kept and got[8].kept and got[8].cleaned == prose
-    assert not got[0].kept and not got[6].kept
+    assert got[3].kept and got[9].kept and got[9].cleaned == prose
+    assert not got[0].kept and not got[6].kept and not got[7].kept
 
 
 def test_misspelt_words_are_recognised():

@@ -31,3 +31,15 @@ def test_round_trip_with_magic_inside_payloads(spark, scratch_dir):
 def test_empty_table(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(spark, warc.write_archives(pages, scratch_dir)).count() == 0
+
+
+def test_repeated_page_ids_and_older_archives(spark, scratch_dir):
+    rows = [(1, "a"), (2, "a"), (2, "only here"), (2, "a"), (3, "only here"), (1, "a")]
+    path = warc.write_archives(spark.createDataFrame([(i, "u", t) for i, t in rows], "page_id long, url string, html string"), scratch_dir)
+    want = sorted([(1, "response", None), (1, "response", None), (2, "revisit", 1), (2, "revisit", 1), (2, "response", None), (3, "revisit", 2)], key=str)
+    found = lambda at: sorted(((r.page_id, r.record_type, r.refers_to) for r in warc.read_archives(spark, at).collect()), key=str)
+    assert found(path) == want
+    old = f"{scratch_dir}/old"
+    text = "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    spark.createDataFrame([(text.replace("WARC/1.1", "WARC/1.0"),)], "value string").write.option("lineSep", "\n").text(old)
+    assert found(old) == want
