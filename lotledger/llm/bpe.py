@@ -150,8 +150,8 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(1)], ["key", "ids"])
 
 
-def _common_pieces(docs: DataFrame, ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent pieces, at most ``COMMON_PIECES`` of up to ``LONGEST_COMMON`` bytes each.
+def _common_pieces(docs: DataFrame, ranks: dict[bytes, int], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent pieces, at most ``most`` of up to ``LONGEST_COMMON`` bytes each.
 
     Returns their hashes, how many ids each has (a byte suffices) and all ids end to end.
     """
@@ -160,7 +160,7 @@ def _common_pieces(docs: DataFrame, ranks: dict[bytes, int]) -> tuple[np.ndarray
     level, total = 0, 0  # a piece belongs to the level of its count's power of two
     for row in counts.groupBy(F.length(F.bin("n")).alias("level")).count().orderBy(F.desc("level")).collect():
         total += row["count"]
-        if total > COMMON_PIECES:
+        if total > most:
             level = row.level
             break
     common = counts.where(F.length(F.bin("n")) > level).select("piece").repartition(F.xxhash64("piece"))
@@ -237,12 +237,13 @@ def _look_up(texts: list[str], table: PieceTable, ranks: dict[bytes, int]) -> tu
             pa.ListArray.from_arrays(pa.array(pieces), pa.array(rare, pa.string())))
 
 
-def with_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def with_ids(docs: DataFrame, ranks: dict[bytes, int], common_pieces: int = COMMON_PIECES) -> DataFrame:
     """``docs`` with ``ids`` (array of int). A null text counts as empty and has no ids. A column of this name is replaced.
 
-    Long texts are handled in parts, and repeated rows each on their own.
+    Long texts are handled in parts, and repeated rows each on their own. Fewer ``common_pieces`` take less memory of the
+    driver and the workers and more time.
     """
-    known, sizes, ids = _common_pieces(docs, ranks)
+    known, sizes, ids = _common_pieces(docs, ranks, common_pieces)
     docs = docs.drop("ids")
     place = docs.columns.index("text")
 
