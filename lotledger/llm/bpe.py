@@ -7,8 +7,8 @@ are merged where they stand. The fold passes over a piece for every merge, so pi
 ``LONGEST_FOLDED`` bytes, mostly encoded data, are merged with a heap. Decoding concatenates the bytes
 of the ids.
 
-Inside expressions a byte is the character with the same number (ISO-8859-1), since
-Spark's string functions cover what the merge needs.
+When decoding, a byte is the character with the same number (ISO-8859-1), since Spark joins
+strings but not lists of binary values.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from lotledger.llm.pieces import PieceTable, split
 
 _ROWS_AT_A_TIME = 500
 _SLOTS = 1 << 18  # of the rank map; four times the ranks or more
+_RANK_BITS = 17
 _NONE = (1 << 31) - 1  # the rank of a pair that is no token
 COMMON_PIECES = 3 << 19  # pieces merged once for all; they take about 120 MB of each worker
 LONGEST_COMMON = 64  # bytes
@@ -41,13 +42,16 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """A literal hash map from a token's XXH64 to its rank: a struct of the ``hash`` and ``rank`` at each of its slots.
+    """A literal hash map from tokens to ranks: each slot holds the upper bits of a token's XXH64, then its rank.
 
-    Spark searches its own maps from end to end. Here a token stands in one of two slots that its hash names.
+    Spark searches its own maps from end to end. Here a token stands in one of two slots that its hash names; where the
+    first is empty, there is no such token.
     """
+    if max(ranks.values()) >> _RANK_BITS:
+        raise ValueError("a rank is too large for the map")
     hashes, values = [0] * _SLOTS, [-1] * _SLOTS
     for token, value in ranks.items():
-        code = xxhash.xxh64_intdigest(token.decode("latin-1").encode(), 42)
+        code = xxhash.xxh64_intdigest(token, 42)
         slot = code % _SLOTS
         for _ in range(1000):  # a token that finds its slot taken sends the other to that one's second slot
             code, hashes[slot] = hashes[slot], code
@@ -57,13 +61,12 @@ def _rank_map(ranks: dict[bytes, int]) -> Column:
             slot = (code >> 32) % _SLOTS if slot == code % _SLOTS else code % _SLOTS
         else:
             raise ValueError("more ranks than the map can hold")
-    signed = [h - (1 << 64) if h >> 63 else h for h in hashes]
-    return F.struct(F.from_json(F.lit(json.dumps(signed)), "array<bigint>").alias("hash"),
-                    F.from_json(F.lit(json.dumps(values)), "array<int>").alias("rank"))
+    slots = [0 if v < 0 else h >> _RANK_BITS << _RANK_BITS | v for h, v in zip(hashes, values)]
+    return F.from_json(F.lit(json.dumps([s - (1 << 64) if s >> 63 else s for s in slots])), "array<bigint>")
 
 
 def merged(piece: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of one piece (its bytes as characters): the fold of ranked merges."""
+    """The ids of one piece (binary): the fold of ranked merges."""
     return _let(_rank_map(ranks), lambda table: _let(piece, lambda own: _merged(own, table)))
 
 
@@ -72,46 +75,53 @@ def _merged(piece: Column, table: Column) -> Column:
 
     So the least number names the leftmost pair of lowest rank. The last number stands for the end of the piece.
     """
+    def number(value: int) -> Column:
+        return F.lit(value).cast("long")
+
+    def look(code: Column, slot: Column, second: Column | None = None) -> Column:
+        """The rank in the slot that the lowest bits of ``slot`` name, if it is that of ``code``; else ``second``."""
+        def read(held: Column) -> Column:
+            own = F.when(F.shiftrightunsigned(held.bitwiseXOR(code), _RANK_BITS) == number(0),
+                         held.bitwiseAND(number((1 << _RANK_BITS) - 1)))
+            return own if second is None else own.when(held != number(0), second)
+        return _let(F.get(table, slot.bitwiseAND(number(_SLOTS - 1)).cast("int")), read)
+
     def rank(first: Column, end: Column) -> Column:
         """The rank of the bytes from ``first`` up to ``end``; null if they are no token."""
-        def at(code: Column) -> Column:
-            one = code.bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
-            two = F.shiftright(code, 32).bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
-            return F.when(F.get(table["hash"], one) == code, F.get(table["rank"], one)).when(
-                F.get(table["hash"], two) == code, F.get(table["rank"], two))
-        return _let(F.xxhash64(F.substring(piece, first, end - first)), at)
+        return _let(F.xxhash64(F.substring(piece, first, end - first)),
+                    lambda code: look(code, code, look(code, F.shiftright(code, 32))))
 
     def start(token: Column) -> Column:
-        return token.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        return token.bitwiseAND(number((1 << 32) - 1)).cast("int")
 
     def token(first: Column, end: Column) -> Column:
         """The state of the token at ``first`` whose pair ends before ``end`` (null: it has no pair)."""
         pair = F.when(end.isNotNull(), rank(first, end))
-        return F.shiftleft(F.coalesce(pair, F.lit(_NONE)).cast("long"), 32) + first
+        return F.shiftleft(F.coalesce(pair, number(_NONE)), 32) + first
 
     def step(tokens: Column, _: Column) -> Column:
-        def join(i: Column) -> Column:
+        def join(i: Column, before: Column) -> Column:
             """Token ``i`` takes in the next one, so its own pair and the one before it change."""
             changed = F.transform(tokens, lambda t, j: F.when(j == i, token(start(t), start(F.get(tokens, i + 3)))).when(
-                j == i - 1, token(start(t), start(F.get(tokens, i + 2)))).otherwise(t))
+                j == before, token(start(t), start(F.get(tokens, i + 2)))).otherwise(t))
             return F.when(F.get(tokens, i) < (_NONE << 32), F.array_remove(changed, F.get(tokens, i + 1))).otherwise(tokens)
 
-        return _let(F.array_position(tokens, F.array_min(tokens)).cast("int") - 1, join)
+        return _let(F.array_position(tokens, F.array_min(tokens)).cast("int") - 1, lambda i: _let(i - 1, lambda before: join(i, before)))
 
     size = F.length(piece)
     tokens = F.transform(F.sequence(F.lit(1), size + 1), lambda i: token(i, F.when(i < size, i + 2)))
     folded = F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), tokens, step, lambda done: F.transform(
-        F.slice(done, 1, F.size(done) - 1), lambda t, i: rank(start(t), start(F.get(done, i + 1)))))
-    return _let(rank(F.lit(1), size + 1), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(folded))
+        F.slice(done, 1, F.size(done) - 1), lambda t, i: rank(start(t), start(F.get(done, i + 1))).cast("int")))
+    return _let(rank(F.lit(1), size + 1), lambda whole: F.when(whole.isNotNull(), F.array(whole.cast("int"))).otherwise(folded))
 
 
 def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), 0)
+    """``use(value)`` with ``value`` computed once: the end of a fold over nothing."""
+    return F.aggregate(F.array().cast("array<int>"), value, lambda kept, _: kept, use)
 
 
 def _as_bytes(text: Column) -> Column:
-    return F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")
+    return F.encode(text, "UTF-8")
 
 
 def _count_pieces(docs: DataFrame) -> DataFrame:
