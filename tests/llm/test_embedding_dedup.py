@@ -33,3 +33,12 @@ def test_equals_comparing_every_pair(spark, monkeypatch, tile_rows):
 
 def test_empty_table(spark):
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_each_vector_is_stored_once_however_many_tiles_meet(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 7)
+    rows = [(i, 1, np.random.default_rng(i).normal(size=4).tolist()) for i in range(50)]
+    tiles = embedding_dedup._tiles(spark.createDataFrame(rows, "id long, weight long, vector array<double>").coalesce(1))
+    assert sorted(len(t.ids) // 8 for t in tiles.collect()) == [1] + [7] * 7
+    links = embedding_dedup._links(tiles.selectExpr("monotonically_increasing_id() as tile", "*"), 0.9)
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
