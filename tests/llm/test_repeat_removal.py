@@ -36,3 +36,10 @@ def test_equals_looking_up_every_string(spark):
     got = {x.doc_id: (bytes(x.kept), x.n_removed, x.n_spans) for x in repeat_removal.remove_seen(docs).collect()}
     assert got == want
     assert repeat_removal.remove_seen(docs.limit(0)).count() == 0
+
+
+def test_nothing_is_stored_between_the_steps(spark):
+    docs = spark.range(3).selectExpr("id as doc_id", "repeat('ab', 100) as text")
+    seen = repeat_removal.seen_before(docs)
+    assert "ExistingRDD" not in seen._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id for r in seen.collect()} == {0, 1, 2}
