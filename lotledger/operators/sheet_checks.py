@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.partitioning import join_ledger
 from ..functions.text import strip_ws, utrim
 
 UNKNOWN = "미상"  # stands for an unknown value
@@ -31,12 +32,14 @@ def suggest_lots(lines: DataFrame, lots: DataFrame) -> DataFrame:
     one character or none, so an equi-join on the shortened keys finds all pairs worth measuring. Lots at distance 0
     exclude those at distance 1. ``pastes`` counts the sheets that name the unknown lot.
     """
-    unknown = lines.select("paste_id", "lot_no").distinct().join(lots.select("lot_no"), "lot_no", "left_anti")
+    unknown = lines.select("paste_id", "lot_no").distinct()
+    unknown = join_ledger(unknown, lots.select("lot_no"), "lot_no", "left_anti")
     unknown = unknown.groupBy("lot_no").agg(F.count(F.lit(1)).alias("pastes")).select(
         F.col("lot_no").alias("unknown_lot"), "pastes", _bare("lot_no").alias("_typed"))
     known = lots.select("lot_no", _bare("lot_no").alias("_known"))
+    # Shortening makes many rows of each key, so neither side may be broadcast, however small it was before.
     near = unknown.withColumn("_key", F.explode(_shortened(F.col("_typed")))).join(
-        known.withColumn("_key", F.explode(_shortened(F.col("_known")))), "_key")
+        known.withColumn("_key", F.explode(_shortened(F.col("_known")))).hint("merge"), "_key")
     pairs = near.select("unknown_lot", "lot_no", "pastes", F.levenshtein("_typed", "_known").alias("distance")).where(
         "distance <= 1").distinct()
     least = pairs.groupBy("unknown_lot").agg(F.min("distance").alias("distance"))
@@ -78,7 +81,7 @@ def mismatched_lines(lines: DataFrame, lots: DataFrame) -> DataFrame:
     def stated(value: Column) -> Column:
         return F.when(~_bare(value).isin("", UNKNOWN), _bare(value))
 
-    both = lines.join(lots.select("lot_no", F.struct(*COMPARED_FIELDS).alias("lot")), "lot_no")
+    both = join_ledger(lines, lots.select("lot_no", F.struct(*COMPARED_FIELDS).alias("lot")), "lot_no", "inner")
     found = F.array(*[F.when(stated(F.col(f)) != stated(F.col(f"lot.{f}")), F.struct(
         F.lit(f).alias("field"), F.col(f).alias("sheet_value"), F.col(f"lot.{f}").alias("lot_value"))) for f in COMPARED_FIELDS])
     return both.select("paste_id", "seq", "out_no", "lot_no", F.explode(F.array_compact(found)).alias("m")).select(
