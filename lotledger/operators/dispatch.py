@@ -2,7 +2,7 @@
 
 Lines meet the lot ledger through one left join on the exact key. The lot side
 has one row per key; a bulk lot that draws many lines is a skewed key on the
-line side, which AQE's skew-join handling splits at run time.
+line side, which is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import frames
 from ..functions.ordering import running_sum, with_position, with_runs
+from ..functions.partitioning import busy_keys, join_ledger
 from ..functions.text import day_prefix, slip_date, space_trim, strip_ws, utrim
 
 LINE_COLUMNS = ["id", "out_no", "lot_no", "car_no", "out_qty", "out_date"]
@@ -132,9 +133,9 @@ def _lot_weights(lots: DataFrame, *cols: F.Column) -> DataFrame:
     return lots.select("lot_no", "unit_wt", *cols)
 
 
-def _weighted_lines(shipments: DataFrame, lots: DataFrame, *lot_cols: F.Column) -> DataFrame:
+def _weighted_lines(shipments: DataFrame, lots: DataFrame, *lot_cols: F.Column, busy: DataFrame | None = None) -> DataFrame:
     """Lines with their shipped weight and the given lot-side columns (computed once per lot)."""
-    j = shipments.join(_lot_weights(lots, *lot_cols), "lot_no", "left")
+    j = join_ledger(shipments, _lot_weights(lots, *lot_cols), "lot_no", busy=busy)
     return j.withColumn("out_wt", shipped_weight(F.col("out_qty"), F.col("unit_wt"))).drop("unit_wt")
 
 
