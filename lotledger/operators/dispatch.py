@@ -186,7 +186,8 @@ def vehicle_daily_loads(shipments: DataFrame, lots: DataFrame) -> DataFrame:
     cleaned once per group rather than once per line.
     """
     lines = _weighted_lines(
-        shipments.select("lot_no", "car_no", F.to_date("out_date").alias("save_day"), "out_no", "out_qty"), lots)
+        shipments.select("lot_no", "car_no", F.to_date("out_date").alias("save_day"), "out_no", "out_qty"), lots,
+        busy=busy_keys(shipments, "lot_no"))
     per_slip = lines.where(F.col("car_no").isNotNull()).groupBy("car_no", "save_day", "out_no").agg(*_totals())
     per_plate = (per_slip.withColumn("plate", real_plate(F.col("car_no"))).where(F.col("plate").isNotNull())
                  .groupBy("plate", "save_day", "out_no").agg(*_rollup_totals()))
