@@ -163,7 +163,7 @@ def daily_dispatch_by_owner(shipments: DataFrame, lots: DataFrame) -> DataFrame:
     The owner name is trimmed once per lot, before the join.
     """
     lines = _weighted_lines(shipments.select("lot_no", "out_no", "out_qty"), lots,
-                            utrim("owner_name").alias("owner_name"))
+                            utrim("owner_name").alias("owner_name"), busy=busy_keys(shipments, "lot_no"))
     per_slip = lines.groupBy("out_no", "owner_name").agg(*_totals())
     return (
         per_slip.withColumn("slip_date", slip_date(F.col("out_no")))
