@@ -26,7 +26,7 @@ def shipped_weight(qty: F.Column, unit_wt: F.Column) -> F.Column:
 def shipment_details(shipments: DataFrame, lots: DataFrame) -> DataFrame:
     """Every line with its lot's owner, maker, grade and size and its shipped weight."""
     lot_side = lots.select("lot_no", "owner_name", "maker", "steel_type", "size", "unit_wt")
-    return shipments.join(lot_side, "lot_no", "left").select(
+    return join_ledger(shipments, lot_side, "lot_no", busy=busy_keys(shipments, "lot_no")).select(
         *LINE_COLUMNS, "owner_name", "maker", "steel_type", "size",
         shipped_weight(F.col("out_qty"), F.col("unit_wt")).alias("out_wt"),
     )
@@ -87,7 +87,7 @@ def daily_dispatch_report(shipments: DataFrame, lots: DataFrame, day: str) -> Da
 
 def _details_keep(lines: DataFrame, lots: DataFrame) -> DataFrame:
     lot_side = lots.select("lot_no", "owner_name", "maker", "steel_type", "size", "unit_wt")
-    return lines.join(lot_side, "lot_no", "left").withColumn(
+    return join_ledger(lines, lot_side, "lot_no").withColumn(
         "out_wt", shipped_weight(F.col("out_qty"), F.col("unit_wt"))
     ).drop("unit_wt")
 
