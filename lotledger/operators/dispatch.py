@@ -280,7 +280,7 @@ def overdrawn_lot_lines(shipments: DataFrame, lots: DataFrame) -> DataFrame:
     """Lines (in id order per lot) whose running total passes the lot's received bundles."""
     known = lots.where(F.col("bundle_qty").isNotNull()).select("lot_no", "bundle_qty")
     run = running_sum(shipments.select("lot_no", "id", "out_qty"), ["lot_no"], ["id"], {"running_out": "out_qty"})
-    return run.join(known, "lot_no").where(F.col("running_out") > F.col("bundle_qty")).select(
+    return join_ledger(run, known, "lot_no", "inner", busy_keys(shipments, "lot_no")).where(F.col("running_out") > F.col("bundle_qty")).select(
         "lot_no", "id",
         F.col("running_out").cast("decimal(20,1)").alias("running_out"),
         (F.col("running_out") - F.col("bundle_qty")).cast("decimal(21,1)").alias("excess"),
