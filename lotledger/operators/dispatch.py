@@ -266,8 +266,8 @@ def approx_distinct_vehicles_by_day(shipments: DataFrame, lg_config_k: int = 14)
 def approx_out_qty_quantiles_by_grade(shipments: DataFrame, lots: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact line counts and approximate median and 90th percentile of bundles per line, per grade."""
     q = F.percentile_approx("out_qty", [0.5, 0.9], accuracy)
-    lines = shipments.select("lot_no", "out_qty").join(
-        lots.select("lot_no", grade_of(F.col("steel_type")).alias("grade")), "lot_no", "left")
+    grades = lots.select("lot_no", grade_of(F.col("steel_type")).alias("grade"))
+    lines = join_ledger(shipments.select("id", "lot_no", "out_qty"), grades, "lot_no", busy=busy_keys(shipments, "lot_no"))
     return (
         lines.groupBy("grade")
         .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
