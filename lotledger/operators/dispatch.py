@@ -294,7 +294,7 @@ def lot_movement_history(lots: DataFrame, shipments: DataFrame) -> DataFrame:
         "lot_no", F.lit("in").alias("kind"), F.col("date_at").alias("at"),
         F.lit(None).cast("bigint").alias("ref_id"), F.col("bundle_qty").cast("decimal(11,1)").alias("qty"),
     )
-    outs = shipments.join(known.select("lot_no"), "lot_no", "left_semi").select(
+    outs = join_ledger(shipments, known.select("lot_no"), "lot_no", "left_semi", busy_keys(shipments, "lot_no")).select(
         "lot_no", F.lit("out").alias("kind"), F.col("out_date").alias("at"),
         F.col("id").alias("ref_id"), (-F.col("out_qty")).cast("decimal(11,1)").alias("qty"),
     )
