@@ -139,6 +139,15 @@ def test_imports_with_equal_digests_are_compared(spark, monkeypatch):
     assert {(r.import_id, r.kept_import_id) for r in found.collect()} == {(0, 2), (3, 1), (6, 5), (8, 7)}
 
 
+def test_double_imports_are_found_by_hashes_of_lines(spark, tables, monkeypatch):
+    """The texts of all lines must not be grouped and moved, only those of imports with equal digests."""
+    plans, freeze = [], import_ops.freeze
+    monkeypatch.setattr(import_ops, "freeze", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or freeze(df))
+    import_ops.double_imports(read_shipments(spark, tables["base"]), read_table(spark, tables["base"], "shipment_imports"))
+    grouped = [line for line in plans[0].splitlines() if "HashAggregate" in line]
+    assert grouped and not any("car_no" in line for line in grouped)
+
+
 def test_weight_audits(spark, tables):
     weights = {x["id"]: x["sheet_wt"] for x in tables["imports"]}
     slips, lots = defaultdict(lambda: [0, 0, D(0), D(0), 0]), {k: [] for k, x in tables["lots"].items() if x["unit_wt"] == 0}
