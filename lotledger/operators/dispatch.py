@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import frames
 from ..functions.ordering import running_sum, with_position, with_runs
-from ..functions.partitioning import busy_keys, join_ledger
+from ..functions.partitioning import busy_keys, join_ledger, spread_groups
 from ..functions.text import day_prefix, slip_date, space_trim, strip_ws, utrim
 
 LINE_COLUMNS = ["id", "out_no", "lot_no", "car_no", "out_qty", "out_date"]
@@ -232,8 +232,10 @@ def late_saved_shipments(shipments: DataFrame) -> DataFrame:
 
 def duplicate_imported_lines(shipments: DataFrame) -> DataFrame:
     """Groups of lines repeating slip, lot, plate and quantity (NULL plates equal), with their spread."""
+    line = ["out_no", "lot_no", "car_no", "out_qty"]
     return (
-        shipments.groupBy("out_no", "lot_no", "car_no", "out_qty")
+        spread_groups(shipments, *line)
+        .groupBy(*line)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("id").alias("first_id"),

@@ -3,7 +3,7 @@
 import pytest
 
 from lotledger.functions import partitioning
-from lotledger.operators import sheet_checks
+from lotledger.operators import dispatch, sheet_checks
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -24,3 +24,13 @@ def test_lots_are_not_broadcast_to_find_suggestions(spark):
     assert sorted(map(tuple, found.collect())) == [("XB13", "AB13", 1, 1), ("ab1 2", "AB12", 0, 1)]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "ShuffledHashJoin [lot_no" in plan and "SortMergeJoin [_key" in plan
+
+
+def test_a_task_groups_a_bounded_number_of_lines(spark, monkeypatch):
+    """Nearly every line is a group of its own, so more lines must mean more tasks instead of larger ones."""
+    monkeypatch.setattr(partitioning, "GROUPED_ROWS", 100)
+    lines = spark.range(1000).selectExpr("id", "string(id % 990) out_no", "'L' lot_no", "string(null) car_no", "1 out_qty", "timestamp_ntz'2025-01-01' out_date")
+    found = dispatch.duplicate_imported_lines(lines)
+    assert sorted((int(r.out_no), r.copies, r.first_id, r.last_id) for r in found.collect()) == [(i, 2, i, i + 990) for i in range(10)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("10), REPARTITION_BY_NUM") == 1
+    assert partitioning.spread_groups(lines, "out_no").rdd.getNumPartitions() == 10
