@@ -121,3 +121,9 @@ def test_json_bodies_and_an_empty_log(spark):
     nothing = [t.where("false") for t in (pastes, requests, edits, deletes)]
     ledger, outcomes = shipment_log.replay_shipment_log(*nothing, lots, opening)
     assert outcomes.count() == 0 and sorted(map(tuple, ledger.collect())) == sorted(map(tuple, opening.collect()))
+
+
+def test_only_changed_groups_take_the_rows_of_a_later_run(spark):
+    runs = [spark.createDataFrame(x, "label string, outcome string") for x in ([("a", "0"), ("b", "0"), ("c", "0")], [("b", "1"), ("c", "1")], [("c", "2")])]
+    reruns = [spark.createDataFrame(x, "label string") for x in ([("b",), ("c",)], [("c",)])]
+    assert sorted(map(tuple, warehouse_log._latest(runs, reruns).collect())) == [("a", "0"), ("b", "1"), ("c", "2")]
