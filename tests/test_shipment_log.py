@@ -127,3 +127,13 @@ def test_only_changed_groups_take_the_rows_of_a_later_run(spark):
     runs = [spark.createDataFrame(x, "label string, outcome string") for x in ([("a", "0"), ("b", "0"), ("c", "0")], [("b", "1"), ("c", "1")], [("c", "2")])]
     reruns = [spark.createDataFrame(x, "label string") for x in ([("b",), ("c",)], [("c",)])]
     assert sorted(map(tuple, warehouse_log._latest(runs, reruns).collect())) == [("a", "0"), ("b", "1"), ("c", "2")]
+
+
+def test_lines_kept_after_deletions_and_edits(spark):
+    lines = spark.createDataFrame([(i, s, "A", "p", Decimal(1), START) for i, s in [(1, "S1"), (2, "S2"), (3, None), (None, "S1"), (4, "S1"), (4, "S2")]], LINES)
+    removed = shipment_log.removed_lines(lines, spark.createDataFrame([("S1", 7), ("S1", 5)], "out_no string, event long"))
+    assert {r.gone for r in removed.collect()} == {5} and removed.count() == 3
+    edits = spark.createDataFrame([(2, 3, None, ("q", Decimal(2))), (2, 4, None, (None, Decimal(3))), (1, 4, 5, ("q", Decimal(9)))],
+                                  "id long, event long, gone long, new struct<car_no string, out_qty decimal(10,1)>")
+    kept = shipment_log.kept_lines(lines, removed, edits).select("id", "out_no", "car_no", "out_qty")
+    assert sorted(map(tuple, kept.collect())) == [(2, "S2", None, 3), (3, None, "p", 1), (4, "S2", "p", 1)]
