@@ -34,3 +34,15 @@ def test_a_task_groups_a_bounded_number_of_lines(spark, monkeypatch):
     assert sorted((int(r.out_no), r.copies, r.first_id, r.last_id) for r in found.collect()) == [(i, 2, i, i + 990) for i in range(10)]
     assert found._jdf.queryExecution().sparkPlan().toString().count("10), REPARTITION_BY_NUM") == 1
     assert partitioning.spread_groups(lines, "out_no").rdd.getNumPartitions() == 10
+
+
+def test_only_named_keys_and_few_others_are_marked(spark):
+    """The others need not be moved to be joined, so the mark must hold for every key, null and repeated ones included."""
+    rows = spark.range(5000).selectExpr("id", "if(id % 1000 = 7, null, concat('k', id % 2500)) key")
+    for key, keys in (("key", spark.createDataFrame([("k3",), ("k3",), (None,), ("none",)], "key string")),
+                      ("id", spark.createDataFrame([(3,), (2503,), (7,), (-1,)], "id int"))):
+        marked = partitioning.mark_keys(rows, keys, key)
+        assert marked.columns == ["id", "key", "_named"] and marked.count() == 5000
+        named = {r.id for r in marked.where("_named").collect()}
+        assert named >= {3, 2503, 7} and len(named) < 20
+    assert not partitioning.mark_keys(rows, rows.where("false"), "id").where("_named").count()
