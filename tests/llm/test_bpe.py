@@ -3,8 +3,10 @@
 import base64
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -51,3 +53,13 @@ def test_long_words_and_many_different_pieces(monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.with_ids(docs, {bytes([i]): i for i in range(256)}).count() == 0
+
+
+def test_a_task_counts_the_pieces_of_a_few_texts_at_a_time(spark, monkeypatch):
+    """The texts of a whole batch as strings would take much of a worker's memory."""
+    taken = []
+    monkeypatch.setattr(bpe, "split", lambda texts: taken.append(len(texts)) or pieces.split(texts))
+    docs = SimpleNamespace(select=lambda *_: SimpleNamespace(mapInArrow=lambda run, _: run))
+    found = list(bpe._count_pieces(docs)(iter([pa.RecordBatch.from_pydict({"text": ["a b", None] * 1000})])))
+    assert max(taken) <= pieces.ROWS_AT_A_TIME and sum(taken) == 2000
+    assert [tuple(r.values()) for b in found for r in b.to_pylist()] == [("a", 1000), (" b", 1000)]
