@@ -137,3 +137,16 @@ def test_lines_kept_after_deletions_and_edits(spark):
                                   "id long, event long, gone long, new struct<car_no string, out_qty decimal(10,1)>")
     kept = shipment_log.kept_lines(lines, removed, edits).select("id", "out_no", "car_no", "out_qty")
     assert sorted(map(tuple, kept.collect())) == [(2, "S2", None, 3), (3, None, "p", 1), (4, "S2", "p", 1)]
+
+
+def test_lines_that_no_change_names_stay_in_their_partitions(spark):
+    lines = spark.range(0, 2000, 1, 5).selectExpr(
+        "id", "concat('S', id) out_no", "'A' lot_no", "'p' car_no", "cast(1 as decimal(10,1)) out_qty", "timestamp_ntz'2025-01-01' out_date")
+    removed = spark.createDataFrame([(3, "S3")], "id long, out_no string")
+    edits = spark.createDataFrame([(1900, 3, None, ("q", Decimal(2)))], "id long, event long, gone long, new struct<car_no string, out_qty decimal(10,1)>")
+    found = {}
+    for row in shipment_log.kept_lines(lines, removed, edits).select("id", F.spark_partition_id().alias("part")).collect():
+        found.setdefault(row.part, set()).add(row.id)
+    assert sum(map(len, found.values())) == 1999
+    whole = [set(range(at, at + 400)) - {3, 1900} for at in range(0, 2000, 400)]
+    assert sum(any(len(part - ids) < 5 and ids <= part for ids in found.values()) for part in whole) == 5
